@@ -13,10 +13,9 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 text as load clocks write it: date, space or 'T', time, optional
-# fraction, optional 'Z' or numeric offset.
-_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-_ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+# After the 19-character 'yyyy-MM-dd HH:mm:ss' body, ISO text may carry a
+# fraction and a 'Z' or numeric offset.
+_SUFFIX = r"^(\.\d{1,9})?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
 _OFFSET = r"([+-])(\d{2}):?(\d{2})?$"
 
 
@@ -36,22 +35,37 @@ def ntz_literal(value: str | _dt.datetime | _dt.date) -> Column:
 def parse_iso_utc(text: Column | str) -> Column:
     """Parse ISO text to a UTC ``timestamp_ntz``; anything else gives NULL.
 
-    A numeric offset is applied so the result is the UTC reading; a fraction
-    is kept to the microsecond. Empty, ``n/a`` and malformed text give NULL.
-    Only text carrying an offset pays for extracting it.
+    Accepted: ``yyyy-MM-dd HH:mm:ss`` with a space or ``T``, an optional
+    fraction and an optional ``Z`` or numeric offset, which is applied so the
+    result is the UTC reading; a fraction is kept to the microsecond. Empty,
+    ``n/a`` and malformed text give NULL. The plain form is checked by fixed
+    positions and a cast; only text with a suffix goes through regexes.
     """
     t = F.trim(_col(text))
-    local = F.regexp_replace(t, _ZONE_SUFFIX, "").try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(t, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = (
-        F.regexp_extract(t, _OFFSET, 2).try_cast("int") * 60
-        + F.coalesce(F.regexp_extract(t, _OFFSET, 3).try_cast("int"), F.lit(0))
+    body = F.substring(t, 1, 19)
+    rest = F.substring(t, 20, 64)
+    shape = (
+        (F.length(body) == 19)
+        & (F.substring(body, 5, 1) == "-")
+        & (F.substring(body, 8, 1) == "-")
+        & F.substring(body, 11, 1).isin(" ", "T")
+        & (F.substring(body, 14, 1) == ":")
+        & (F.substring(body, 17, 1) == ":")
     )
-    has_offset = t.rlike(r"[+-]\d{2}(:?\d{2})?$")
-    shifted = F.when(
-        has_offset, local - F.make_dt_interval(F.lit(0), F.lit(0), sign * minutes, F.lit(0))
-    ).otherwise(local)
-    return F.when(t.rlike(_ISO_PATTERN), shifted)
+    base = F.regexp_replace(body, "T", " ").try_cast("timestamp_ntz")
+    frac = F.regexp_extract(rest, r"^\.(\d{1,9})", 1)
+    micros = F.coalesce(F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int"), F.lit(0))
+    sign = F.when(F.regexp_extract(rest, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_min = sign * (
+        F.coalesce(F.regexp_extract(rest, _OFFSET, 2).try_cast("int"), F.lit(0)) * 60
+        + F.coalesce(F.regexp_extract(rest, _OFFSET, 3).try_cast("int"), F.lit(0))
+    )
+    with_suffix = F.when(
+        rest.rlike(_SUFFIX),
+        base
+        + F.make_dt_interval(F.lit(0), F.lit(0), -off_min, (micros / F.lit(1000000)).cast("decimal(18,6)")),
+    )
+    return F.when(shape, F.when(rest == "", base).otherwise(with_suffix))
 
 
 def whole_seconds(ts: Column | str) -> Column:

@@ -49,3 +49,16 @@ def lookup_join(
     ).where(F.col("__lk").isNotNull())
     side = broadcast_if_bounded(side, max_rows, source=lookup)
     return left.join(side, left[left_key] == side["__lk"], "left").drop("__lk")
+
+
+def map_distinct(df: DataFrame, column: str, fn, out: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Add ``out = fn(column)`` computed once per distinct value of ``column``.
+
+    For costly expressions over low-cardinality columns (a load stamp shared
+    by every row of a run): the distinct values are mapped in a small side
+    table joined back by value, broadcast after a size check. NULL input
+    gives NULL output.
+    """
+    values = df.select(F.col(column).alias("__v")).where(F.col("__v").isNotNull()).distinct()
+    side = broadcast_if_bounded(values.select("__v", fn(F.col("__v")).alias(out)), max_rows)
+    return df.join(side, df[column] == side["__v"], "left").drop("__v")

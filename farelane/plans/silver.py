@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelane.functions.text import na_to_null
 from farelane.functions.timestamps import minute_boundaries, ntz_literal
 from farelane.operators.joins import lookup_join
-from farelane.plans.staging import stg_green, stg_yellow
+from farelane.plans.staging import parse_load_stamps, stage_trips
 from farelane.sources.lookups import PAYMENT_TYPES, RATE_CODES, decode
 
 # Pickup window of silver, both ends inclusive.
@@ -44,8 +44,11 @@ def clean_zones(taxi_zones: DataFrame) -> DataFrame:
 
 
 def unified_trips(yellow_trips: DataFrame, green_trips: DataFrame) -> DataFrame:
-    """Both services' staged rows (bag union)."""
-    return stg_yellow(yellow_trips).unionByName(stg_green(green_trips))
+    """Both services' staged rows (bag union); load stamps are parsed once
+    per distinct value across both services."""
+    both = stage_trips(yellow_trips, "yellow", parse_stamps=False).unionByName(
+        stage_trips(green_trips, "green", parse_stamps=False))
+    return parse_load_stamps(both)
 
 
 def pickup_window(trips: DataFrame, lo: str = SILVER_LO, hi: str = SILVER_HI) -> DataFrame:

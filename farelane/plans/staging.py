@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import parse_iso_utc
+from farelane.operators.joins import map_distinct
 from farelane.schemas import dropoff_column, pickup_column
 
 # Staged column name -> (bronze column, Spark type); None means the service
@@ -47,12 +48,13 @@ STAGED_COLUMNS = tuple(n for n, _, _ in _STAGED) + (
 _NOT_IN = {"yellow": {"trip_type"}, "green": {"airport_fee"}}
 
 
-def stage_trips(bronze: DataFrame, service: str) -> DataFrame:
+def stage_trips(bronze: DataFrame, service: str, parse_stamps: bool = True) -> DataFrame:
     """Rename and type one service's bronze rows to the staged layout.
 
     The service is a literal, ``ingest_ts`` is parsed from ISO text as UTC
     (NULL when unparseable) and rows without a file year or month are dropped.
-    Columns the bronze table lacks are NULL.
+    Columns the bronze table lacks are NULL. With ``parse_stamps=False`` the
+    load stamp stays text, for a caller that parses it after a union.
     """
     present = {c.lower(): c for c in bronze.columns}
     cols = []
@@ -67,10 +69,19 @@ def stage_trips(bronze: DataFrame, service: str) -> DataFrame:
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         F.col("run_id").cast("string").alias("run_id"),
-        parse_iso_utc(F.col("ingest_ts").cast("string")).alias("ingest_ts"),
+        F.col("__ingest_ts").alias("ingest_ts"),
         (F.col("source_url") if "source_url" in present else F.lit(None).cast("string")).alias("source_url"),
     ]
-    return bronze.where(F.col("year").isNotNull() & F.col("month").isNotNull()).select(*cols)
+    rows = bronze.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    if not parse_stamps:
+        return rows.withColumn("__ingest_ts", F.col("ingest_ts").cast("string")).select(*cols)
+    return parse_load_stamps(rows.withColumn("__ingest_ts", F.col("ingest_ts").cast("string")).select(*cols))
+
+
+def parse_load_stamps(staged: DataFrame) -> DataFrame:
+    """Parse the text ``ingest_ts`` of staged rows, once per distinct stamp."""
+    parsed = map_distinct(staged, "ingest_ts", parse_iso_utc, "__parsed")
+    return parsed.withColumn("ingest_ts", F.col("__parsed")).drop("__parsed").select(*STAGED_COLUMNS)
 
 
 def stg_yellow(yellow_trips: DataFrame) -> DataFrame:
