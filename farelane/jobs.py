@@ -322,3 +322,42 @@ def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     """As passenger_imputation with sketch-based medians."""
     p = Tables(spark, folder).passengers.select(*PASSENGER_NUMERIC)
     return impute_median(p, approximate=True)
+
+
+# Layout ---------------------------------------------------------------------
+
+CLUSTERED_COLUMNS = ("trip_sk", "pu_zone_sk", "pickup_datetime", "pickup_date", "service_type", "year",
+                     "month", "total_amount")
+
+
+def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact clustered and unclustered, store the rows each layout
+    reads for a one-year date filter, and return the clustered rows."""
+    from farelane.plans import layout
+    import os
+    run = run_folder(spark, "clustered_fact_layout")
+    fact = _fact(Tables(spark, folder))
+    clustered, plain = os.path.join(run, "fct_trips_clustered"), os.path.join(run, "fct_trips_plain")
+    # The fact is computed once: the unclustered copy is written first and
+    # the clustered layout is derived from it.
+    layout.write_unclustered(fact, plain)
+    layout.write_clustered(spark.read.parquet(plain).drop("pickup_date"), clustered, num_files=_files_for(spark))
+    layout.layout_report(spark, clustered, plain).write.mode("overwrite").parquet(os.path.join(run, "report"))
+    return spark.read.parquet(clustered).select(*CLUSTERED_COLUMNS)
+
+
+def _files_for(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def trips_in_range(spark: SparkSession, folder: str, lo: str = "2019-01-01 00:00:00",
+                   hi: str = "2020-01-01 00:00:00", zone_ids=None) -> DataFrame:
+    """Range scan of the clustered fact on pickup time (and zones)."""
+    from farelane.plans import layout
+    import os
+    run = run_folder(spark, "trips_in_range")
+    path = os.path.join(run, "fct_trips_clustered")
+    layout.write_clustered(_fact(Tables(spark, folder)), path, num_files=_files_for(spark))
+    rows = layout.trips_in_range(spark.read.parquet(path), lo, hi, zone_ids)
+    return rows.select("trip_sk", "pu_zone_sk", "pickup_datetime", "service_type", "total_amount",
+                       "year", "month")
