@@ -79,7 +79,10 @@ def stage_trips(bronze: DataFrame, service: str, parse_stamps: bool = True) -> D
 
 
 def parse_load_stamps(staged: DataFrame) -> DataFrame:
-    """Parse the text ``ingest_ts`` of staged rows, once per distinct stamp."""
+    """Parse the text ``ingest_ts`` of staged rows, once per distinct stamp
+    (per row for a stream, which cannot be joined to its own aggregate)."""
+    if staged.isStreaming:
+        return staged.withColumn("ingest_ts", parse_iso_utc("ingest_ts")).select(*STAGED_COLUMNS)
     parsed = map_distinct(staged, "ingest_ts", parse_iso_utc, "__parsed")
     return parsed.withColumn("ingest_ts", F.col("__parsed")).drop("__parsed").select(*STAGED_COLUMNS)
 
