@@ -4,7 +4,7 @@ and in DuckDB over the sf0.01 tables."""
 import pytest
 
 from farelane import jobs
-from farelane.plans import analytics_sql, gold_sql
+from farelane.plans import analytics_sql, audit_sql, gold_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -29,6 +29,18 @@ CASES = [
     ("trips_by_ratecode", jobs.trips_by_ratecode, analytics_sql.TRIPS_BY_RATECODE),
     ("payment_mix_by_borough", jobs.payment_mix_by_borough, analytics_sql.PAYMENT_MIX_BY_BOROUGH),
     ("gold_coverage", jobs.gold_coverage, analytics_sql.GOLD_COVERAGE),
+    ("bronze_volume", jobs.bronze_volume, audit_sql.BRONZE_VOLUME),
+    ("misfiled_trips", jobs.misfiled_trips, audit_sql.MISFILED_TRIPS),
+    ("quality_audit", jobs.quality_audit, audit_sql.QUALITY_AUDIT),
+    ("load_audit", jobs.load_audit, audit_sql.LOAD_AUDIT),
+    ("duplicate_loads", jobs.duplicate_loads, audit_sql.DUPLICATE_LOADS),
+    ("source_manifest", jobs.source_manifest, audit_sql.SOURCE_MANIFEST),
+    ("orphan_codes", jobs.orphan_codes, audit_sql.ORPHAN_CODES),
+    ("check_not_null", jobs.check_not_null_default, audit_sql.CHECK_NOT_NULL),
+    ("check_unique", jobs.check_unique_default, audit_sql.CHECK_UNIQUE),
+    ("check_relationships", jobs.check_relationships_default, audit_sql.CHECK_RELATIONSHIPS),
+    ("layer_reconciliation", jobs.layer_reconciliation, audit_sql.LAYER_RECONCILIATION),
+    ("passenger_imputation", jobs.passenger_imputation, audit_sql.PASSENGER_IMPUTATION),
 ]
 
 
