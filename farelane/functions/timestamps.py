@@ -32,6 +32,32 @@ def ntz_literal(value: str | _dt.datetime | _dt.date) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def parse_iso_utc_sql(name: str) -> str:
+    """``parse_iso_utc`` of column ``name`` as one SQL expression."""
+    c = f"`{name}`"
+    t = f"trim({c})"
+    rest = f"substring({t}, 20, 64)"
+    off = r"'([+-])(\\d{2}):?(\\d{2})?$'"
+    frac = fr"regexp_extract({rest}, '^\\.(\\d{{1,9}})', 1)"
+    micros = f"coalesce(try_cast(rpad(substring({frac}, 1, 6), 6, '0') AS INT), 0)"
+    sign = f"(CASE WHEN regexp_extract({rest}, {off}, 1) = '-' THEN -1 ELSE 1 END)"
+    minutes = (f"{sign} * (coalesce(try_cast(regexp_extract({rest}, {off}, 2) AS INT), 0) * 60 + "
+               f"coalesce(try_cast(regexp_extract({rest}, {off}, 3) AS INT), 0))")
+    base = f"try_cast(replace(substring({t}, 1, 19), 'T', ' ') AS TIMESTAMP_NTZ)"
+    suffix_ok = fr"{rest} RLIKE '^(\\.\\d{{1,9}})?(Z|z|[+-]\\d{{2}}(:?\\d{{2}})?)?$'"
+
+    def shape(x: str) -> str:
+        return (f"length({x}) >= 19 AND substring({x}, 5, 1) = '-' AND substring({x}, 8, 1) = '-' AND "
+                f"substring({x}, 11, 1) IN (' ', 'T') AND substring({x}, 14, 1) = ':' AND "
+                f"substring({x}, 17, 1) = ':'")
+    return (
+        f"CASE WHEN length({c}) = 19 AND {shape(c)} THEN try_cast({c} AS TIMESTAMP_NTZ) "
+        f"WHEN {shape(t)} THEN (CASE WHEN {rest} = '' THEN {base} "
+        f"WHEN {suffix_ok} THEN {base} + make_dt_interval(0, 0, -({minutes}), "
+        f"CAST({micros} / 1000000 AS DECIMAL(18, 6))) END) END"
+    )
+
+
 def parse_iso_utc(text: Column | str) -> Column:
     """Parse ISO text to a UTC ``timestamp_ntz``; anything else gives NULL.
 
@@ -41,7 +67,20 @@ def parse_iso_utc(text: Column | str) -> Column:
     ``n/a`` and malformed text give NULL. The plain form is checked by fixed
     positions and a cast; only text with a suffix goes through regexes.
     """
-    t = F.trim(_col(text))
+    if isinstance(text, str):
+        # One expression string: the plan is built in a single call.
+        return F.expr(parse_iso_utc_sql(text))
+    raw = _col(text)
+    # Plain 'yyyy-MM-dd HH:mm:ss' (or with 'T'): fixed positions and a cast.
+    plain = (
+        (F.length(raw) == 19)
+        & (F.substring(raw, 5, 1) == "-")
+        & (F.substring(raw, 8, 1) == "-")
+        & F.substring(raw, 11, 1).isin(" ", "T")
+        & (F.substring(raw, 14, 1) == ":")
+        & (F.substring(raw, 17, 1) == ":")
+    )
+    t = F.trim(raw)
     body = F.substring(t, 1, 19)
     rest = F.substring(t, 20, 64)
     shape = (
@@ -65,7 +104,8 @@ def parse_iso_utc(text: Column | str) -> Column:
         base
         + F.make_dt_interval(F.lit(0), F.lit(0), -off_min, (micros / F.lit(1000000)).cast("decimal(18,6)")),
     )
-    return F.when(shape, F.when(rest == "", base).otherwise(with_suffix))
+    return F.when(plain, raw.try_cast("timestamp_ntz")).otherwise(
+        F.when(shape, F.when(rest == "", base).otherwise(with_suffix)))
 
 
 def whole_seconds(ts: Column | str) -> Column:

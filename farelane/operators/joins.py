@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Proven bounds, keyed by the relation's plan and the exact files it reads.
+# Rewritten tables get new file names, so a changed input is checked again.
+_BOUNDED: dict[tuple, bool] = {}
+
+
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    if key is not None and key in _BOUNDED:
+        return _BOUNDED[key]
+    result = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None and df.inputFiles():
+        _BOUNDED[key] = result
+    return result
 
 
 def broadcast_if_bounded(

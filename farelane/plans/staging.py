@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import parse_iso_utc
-from farelane.operators.joins import map_distinct
 from farelane.schemas import dropoff_column, pickup_column
 
 # Staged column name -> (bronze column, Spark type); None means the service
@@ -57,34 +56,34 @@ def stage_trips(bronze: DataFrame, service: str, parse_stamps: bool = True) -> D
     load stamp stays text, for a caller that parses it after a union.
     """
     present = {c.lower(): c for c in bronze.columns}
+    # Expression strings keep plan building to one call per projection.
     cols = []
     for name, src, typ in _STAGED:
         src = {"@pickup": pickup_column(service), "@dropoff": dropoff_column(service)}.get(src, src)
         if src in present and name not in _NOT_IN[service]:
-            cols.append(F.col(present[src]).try_cast(typ).alias(name))
+            cols.append(f"try_cast(`{present[src]}` AS {typ}) AS {name}")
         else:
-            cols.append(F.lit(None).cast(typ).alias(name))
+            cols.append(f"CAST(NULL AS {typ}) AS {name}")
+    url = "CAST(`source_url` AS STRING)" if "source_url" in present else "CAST(NULL AS STRING)"
     cols += [
-        F.lit(service).alias("service_type"),
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("run_id").cast("string").alias("run_id"),
-        F.col("__ingest_ts").alias("ingest_ts"),
-        (F.col("source_url") if "source_url" in present else F.lit(None).cast("string")).alias("source_url"),
+        f"'{service}' AS service_type",
+        "CAST(`year` AS INT) AS year",
+        "CAST(`month` AS INT) AS month",
+        "CAST(`run_id` AS STRING) AS run_id",
+        "CAST(`ingest_ts` AS STRING) AS ingest_ts",
+        f"{url} AS source_url",
     ]
-    rows = bronze.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    if not parse_stamps:
-        return rows.withColumn("__ingest_ts", F.col("ingest_ts").cast("string")).select(*cols)
-    return parse_load_stamps(rows.withColumn("__ingest_ts", F.col("ingest_ts").cast("string")).select(*cols))
+    rows = bronze.where("year IS NOT NULL AND month IS NOT NULL").selectExpr(*cols)
+    return rows if not parse_stamps else parse_load_stamps(rows)
 
 
 def parse_load_stamps(staged: DataFrame) -> DataFrame:
-    """Parse the text ``ingest_ts`` of staged rows, once per distinct stamp
-    (per row for a stream, which cannot be joined to its own aggregate)."""
-    if staged.isStreaming:
-        return staged.withColumn("ingest_ts", parse_iso_utc("ingest_ts")).select(*STAGED_COLUMNS)
-    parsed = map_distinct(staged, "ingest_ts", parse_iso_utc, "__parsed")
-    return parsed.withColumn("ingest_ts", F.col("__parsed")).drop("__parsed").select(*STAGED_COLUMNS)
+    """Parse the text ``ingest_ts`` of staged rows. The common plain form
+    costs a few fixed-position checks and a cast per row; reports whose
+    pickup filter reaches the scan parse only the rows they keep.
+    ``map_distinct`` parses once per distinct stamp instead, for full
+    rebuilds over very wide stamp-heavy scans."""
+    return staged.withColumn("ingest_ts", parse_iso_utc("ingest_ts")).select(*STAGED_COLUMNS)
 
 
 def stg_yellow(yellow_trips: DataFrame) -> DataFrame:
