@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import decontamination, mixture, quality_classifier, quality_rules, simhash, token_archive, token_counts, toxicity
+from farelane.llm.repeated_text import remove_repeats
 from farelane.session import run_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -97,3 +98,10 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, F.when(F.col("quality") == 0, 2).otherwise(1))
     labelled = documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
     return toxicity.score_severity(documents, toxicity.fit(labelled))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes seen earlier."""
+    found = remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

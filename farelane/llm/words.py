@@ -20,12 +20,13 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
     """Cut batches so that each slice holds about ``limit`` bytes of ``column``.
 
     Balances work and memory by bytes instead of rows; a text longer than the
-    limit comes in a slice of its own or ends one.
+    limit comes in a slice of its own.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // limit
-        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        cuts = (np.diff(group) != 0) | (sizes[:-1] > limit)
+        edges = [0, *(np.flatnonzero(cuts) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
