@@ -19,7 +19,7 @@ from farelane.llm.staging import staged
 from farelane.operators.joins import broadcast_if_bounded
 
 # Documents in one stretch of a leaf's random order; only the stretch where the budget ends is sorted.
-STRETCH = 20_000
+STRETCH = 2_000
 
 
 def _weight(levels: list[str], weights: Mapping[str, float]) -> Column:
