@@ -3,15 +3,15 @@
 A byte goes if a string of 100 bytes that covers it also starts earlier in the
 corpus. Sorting all suffixes would show such strings side by side, but takes
 many rows for each byte. Here a cover of the text is sampled instead: in every
-string of 100 bytes, the 24 bytes with the smallest hash. As the text itself
+string of 100 bytes, the 32 bytes with the smallest hash. As the text itself
 decides, equal strings have their sample at the same place, so that
 
 1. neighbouring strings with one sample form a run, and a sampled triple (first
    string, last string, place of the sample) names the whole run;
 2. runs are sorted by sample and name: every run but the earliest of its name is
    repeated as a whole, and a run whose sample has one name only is not at all;
-3. runs whose sample has several names agree in part, and their remaining
-   strings are named and compared one by one.
+3. runs whose sample has several names agree in part; they are cut into shorter
+   runs, down to single strings, and compared again.
 
 The result is that of comparing all strings, by 64-bit hashes.
 """
@@ -19,6 +19,7 @@ The result is that of comparing all strings, by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial as partial_function
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,12 @@ from pyspark.sql import types as T
 
 from farelane.llm.staging import staged
 from farelane.llm.words import byte_slices
+from farelane.operators.joins import broadcast_if_bounded
 
-LENGTH, GRAM = 100, 24
+LENGTH, GRAM = 100, 32
 SLICE = 4 << 20
+# Most strings in a run, from one comparison to the next.
+BLOCKS = (128, 8, 1)
 # A place in a text as one number: version of the text, start, and further strings that follow.
 VERSION_BITS, SPAN_BITS = 24, 7
 
@@ -45,37 +49,51 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
-def string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the 24 and of the 100 bytes from each place on."""
-    h = mix(np.arange(256, dtype=np.uint64), np.full(256, 77, np.uint64))[data]
-    for step in (1, 2, 4, 8):
+def string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the 32, of the 64 and of the 100 bytes from each place on."""
+    h, found = mix(np.arange(256, dtype=np.uint64), np.full(256, 77, np.uint64))[data], []
+    for step in (1, 2, 4, 8, 16, 32, LENGTH - 64):
         h = mix(h[:-step], h[step:])
-    gram = mix(h[: -(GRAM - 16)], h[GRAM - 16 :])
-    for step in (16, 32, LENGTH - 64):
-        h = mix(h[:-step], h[step:])
-    return gram, h
+        found.append(h)
+    return found[4], found[5], found[6]
+
 
+def sampled_strings(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes as ``string_hashes``, then the strings inside one text and the place of each one's sample.
 
-def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sample, name, first string and further strings of each run in texts that end at ``ends``."""
+    ``ends`` are the ends of the texts that ``data`` joins.
+    """
     if len(data) < LENGTH:
-        return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    gram, whole = string_hashes(data)
+        return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.uint64, np.int64, np.int64))
+    gram, middle, whole = string_hashes(data)
     bits = np.uint64(len(gram).bit_length())
     least = gram >> bits << bits | np.arange(len(gram), dtype=np.uint64)
     for step in (1, 2, 4, 8, 16, 32, LENGTH - GRAM + 1 - 64):
         least = np.minimum(least[:-step], least[step:])
-    sample = (least & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
     inside = np.ones(len(whole), bool)
     for end in ends:
         inside[max(0, end - LENGTH + 1) : end] = False
     at = np.flatnonzero(inside)
-    if not len(at):
-        return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    new = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(sample[at]) != 0)])
-    first, last = at[new], at[np.append(np.flatnonzero(new)[1:] - 1, len(at) - 1)]
-    place = ((sample[first] - first) << 8 | (last - first)).astype(np.uint64)
-    return gram[sample[first]], mix(mix(whole[first], whole[last]), place), first, last - first
+    return gram, middle, whole, at, (least[at] & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+
+
+def named_runs(gram: np.ndarray, middle: np.ndarray, whole: np.ndarray, at: np.ndarray, sample: np.ndarray, block: int) -> tuple[np.ndarray, ...]:
+    """Key, name, first string and further strings of each run of strings ``at``.
+
+    A run has one sample and ends where the distance to it is a multiple of
+    ``block``. The key is what all strings of such a block have in common, so
+    equal strings are in runs with the same key.
+    """
+    part = (sample - at) // block
+    new = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(sample) != 0) | (np.diff(part) != 0)])[: len(at)]
+    first, last = at[new], at[np.append(np.flatnonzero(new)[1:], len(at)) - 1] if len(at) else at
+    if block > LENGTH:
+        key = gram[sample[new]]
+    else:
+        end = sample[new] - part[new] * block
+        key = mix(middle[end], middle[end - block + 1 + LENGTH - 64])
+    place = ((sample[new] - first) << 8 | (last - first)).astype(np.uint64)
+    return key, mix(key, mix(mix(whole[first], whole[last]), place)), first, last - first
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
@@ -90,7 +108,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 yield part, piece, np.array([len(piece)]), start
 
 
-def _rows(half: pa.RecordBatch, ends: np.ndarray, start: int, key: np.ndarray, name: np.ndarray, first: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+def _rows(part: pa.RecordBatch, ends: np.ndarray, start: int, key: np.ndarray, name: np.ndarray, first: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
     """Rows ``(key, name, id, at)``; all but the earliest of a name get no name and a key of their own.
 
     They are known to be repeated, so that however often a string occurs, its
@@ -98,10 +116,10 @@ def _rows(half: pa.RecordBatch, ends: np.ndarray, start: int, key: np.ndarray, n
     """
     text = np.searchsorted(ends, first, "right")
     starts = np.concatenate([[0], ends[:-1]])
-    version = half.column("version").to_numpy()[text].astype(np.int64)
+    version = part.column("version").to_numpy()[text].astype(np.int64)
     at = (version << (31 + SPAN_BITS)) | ((first - starts[text] + start) << SPAN_BITS) | more
-    order = pc.sort_indices(pa.table([half.column("id"), half.column("version")], ["id", "version"]), sort_keys=[("id", "ascending"), ("version", "ascending")], null_placement="at_start").to_numpy()
-    same = pa.table([half.column("id"), half.column("version")], ["id", "version"]).take(pa.array(order)).to_pylist()
+    order = pc.sort_indices(pa.table([part.column("id"), part.column("version")], ["id", "version"]), sort_keys=[("id", "ascending"), ("version", "ascending")], null_placement="at_start").to_numpy()
+    same = pa.table([part.column("id"), part.column("version")], ["id", "version"]).take(pa.array(order)).to_pylist()
     rank = np.empty(len(order), np.int64)
     rank[order] = np.cumsum([0] + [a != b for a, b in zip(same, same[1:])])
     by = np.lexsort((at, rank[text], name))
@@ -111,7 +129,7 @@ def _rows(half: pa.RecordBatch, ends: np.ndarray, start: int, key: np.ndarray, n
     later[by] = (rank[text][by] != rank[text][head]) | (at[by] != at[head])
     key = np.where(later, mix(name, at.astype(np.uint64)), key)
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(name.view(np.int64), mask=later), half.column("id").take(pa.array(text)), pa.array(at)], ["key", "name", "id", "at"])
+        [pa.array(key.view(np.int64)), pa.array(name.view(np.int64), mask=later), part.column("id").take(pa.array(text)), pa.array(at)], ["key", "name", "id", "at"])
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -128,38 +146,27 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     id_field = rows.schema["id"]
     named = T.StructType([T.StructField("key", T.LongType()), T.StructField("name", T.LongType()), id_field, T.StructField("at", T.LongType())])
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for half, data, ends, start in _pieces(batches):
-            sample, name, first, more = sampled_runs(data, ends)
-            if len(first):
-                yield _rows(half, ends, start, sample, mix(sample, name), first, more)
-
-    place = F.struct("id", "at")
-    of_sample, of_name = Window.partitionBy("key"), Window.partitionBy("key", "name")
-    marked = rows.mapInArrow(runs, named).withColumn("several", F.min("name").over(of_sample) != F.max("name").over(of_sample))
-    marked = marked.withColumn("again", F.col("name").isNull() | (F.min(place).over(of_name) != place))
-    marked = staged(marked.where("again or several").select("id", "at", "again"), "repeated-runs")
-
-    parts = marked.where("not again").groupBy("id").agg(F.collect_set("at").alias("open")).withColumnRenamed("id", "of")
-    partial = rows.join(parts, rows["id"].eqNullSafe(parts["of"])).drop("of")
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for half, data, ends, start in _pieces(batches):
-            if len(data) < LENGTH:
-                continue
-            owner = np.repeat(np.arange(half.num_rows), pc.list_value_length(half.column("open")).to_numpy())
-            version, low, more = _place(half.column("open").flatten().to_numpy())
-            low = low - start + np.concatenate([[0], ends[:-1]])[owner]
-            own = (version == half.column("version").to_numpy()[owner]) & (low >= 0) & (low < (SLICE if half.num_rows == 1 else len(data)))
-            low, more = low[own], more[own] + 1
-            if len(low):
-                first = np.repeat(low - (np.cumsum(more) - more), more) + np.arange(more.sum())
-                name = string_hashes(data)[1][first]
-                yield _rows(half, ends, start, name, name, first, np.zeros(len(first), np.int64))
-
-    single = partial.mapInArrow(strings, named)
-    single = single.withColumn("again", F.col("name").isNull() | (F.min(place).over(Window.partitionBy("key")) != place))
-    repeated = marked.where("again").select("id", "at").unionByName(single.where("again").select("id", "at"))
+    def runs(block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, ends, start in _pieces(batches):
+            *hashes, at, sample = sampled_strings(data, ends)
+            if "open" in part.schema.names:
+                wanted = _covered(part, ends, start, len(data))[at]
+                at, sample = at[wanted], sample[wanted]
+            if len(at):
+                yield _rows(part, ends, start, *named_runs(*hashes, at, sample, block))
+
+    place, repeated, partial = F.struct("id", "at"), None, rows
+    of_key, of_name = Window.partitionBy("key"), Window.partitionBy("key", "name")
+    for block in BLOCKS:
+        marked = partial.mapInArrow(partial_function(runs, block), named).withColumn("several", F.min("name").over(of_key) != F.max("name").over(of_key))
+        marked = marked.withColumn("again", F.col("name").isNull() | (F.min(place).over(of_name) != place))
+        marked = staged(marked.where("again or several" if block > 1 else "again").select("id", "at", "again"), "repeated-runs")
+        again = marked.where("again").select("id", "at")
+        repeated = again if repeated is None else repeated.unionByName(again)
+        opened = marked.where("not again").groupBy("id").agg(F.collect_set("at").alias("open")).withColumnRenamed("id", "of")
+        ids = broadcast_if_bounded(opened.select(F.col("of").alias("with")))
+        some = rows.join(ids, F.col("id").eqNullSafe(F.col("with")), "left_semi")
+        partial = some.join(opened, some["id"].eqNullSafe(opened["of"])).drop("of")
     repeated = repeated.groupBy("id").agg(F.collect_set("at").alias("again")).withColumnRenamed("id", "of")
     full = rows.join(repeated, rows["id"].eqNullSafe(repeated["of"]), "left").select("id", "text", "version", F.coalesce("again", F.array().cast("array<long>")).alias("again"))
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
@@ -182,6 +189,16 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     return full.mapInArrow(cut, result).withColumnRenamed("id", id_column)
 
 
+def _covered(part: pa.RecordBatch, ends: np.ndarray, start: int, size: int) -> np.ndarray:
+    """Whether each of ``size`` strings is in one of the runs that ``open`` lists."""
+    owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("open")).to_numpy())
+    version, low, more = _place(part.column("open").flatten().to_numpy())
+    low = low - start + np.concatenate([[0], ends[:-1]])[owner]
+    own = (version == part.column("version").to_numpy()[owner]) & (low >= 0) & (low + more < size)
+    change = np.bincount(low[own], minlength=size + 1) - np.bincount(low[own] + more[own] + 1, minlength=size + 1)
+    return np.cumsum(change)[:size] > 0
+
+
 def _place(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Version, start and further strings from places as packed in ``at``."""
     return at >> (31 + SPAN_BITS), (at >> SPAN_BITS) & ((1 << 31) - 1), at & ((1 << SPAN_BITS) - 1)
