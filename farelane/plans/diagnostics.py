@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.numeric import round_half_away
 from farelane.operators.joins import broadcast_if_bounded
 from farelane.plans.silver import SILVER_HI, SILVER_LO, clean_zones
 from farelane.functions.timestamps import ntz_literal
@@ -62,7 +61,7 @@ def quality_audit(silver: DataFrame) -> DataFrame:
     agg = silver.groupBy(*LOAD_KEY).agg(
         _count().alias("trips"), F.count_if(F.coalesce(flagged, F.lit(False))).alias("flagged"))
     return agg.select(*LOAD_KEY, "trips", "flagged",
-                      round_half_away(F.col("flagged") / F.col("trips") * 100, 2).alias("flagged_pct")
+                      F.round(100 * F.col("flagged") / F.col("trips"), 2).alias("flagged_pct")
                       ).orderBy(*LOAD_KEY)
 
 

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of table ``name`` under ``folder``: ``name.parquet`` when
-    present, else the folder ``name`` (a partitioned table)."""
-    single = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(single):
-        return single
-    return os.path.join(folder, name)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` of a folder: ``name.parquet``, or ``name`` where
+    that does not exist. Column pruning and filters reach the Parquet scan."""
+    try:
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(os.path.join(folder, name))
 
 
 class Tables:

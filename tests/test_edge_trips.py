@@ -69,3 +69,14 @@ def test_duration_percentiles(edge):
 def test_weekday_hour(edge):
     got = rows_of_spark(analytics.trips_by_weekday_hour(edge["fact"]))
     assert_same_rows(got, [(0, 1, 1), (0, 10, 2), (1, 5, 1), (1, 21, 1), (2, 0, 1), (2, 22, 1)], ordered=True)
+
+
+def test_top_zones(edge):
+    """A tie goes to the smaller id; an unmatched zone counts as one without a name."""
+    columns = ("year", "month", "zone_id", "borough", "zone", "trips")
+    pickups = rows_of_spark(analytics.top_pickup_zones(edge["fact"], edge["dim"]).select(*columns))
+    assert_same_rows(pickups, [(2019, 1, 1, "AMERICA", "Zone One", 2), (2019, 1, 2, "ASIA", "Zone Two", 2),
+                               (2019, 1, None, None, None, 1), (2019, 2, 1, "AMERICA", "Zone One", 1),
+                               (2019, 12, 25, None, "Outside", 1)], ordered=True)
+    dropoffs = rows_of_spark(analytics.top_dropoff_zones(edge["fact"], edge["dim"]).select("month", "zone_id", "trips"))
+    assert_same_rows(dropoffs, [(1, 1, 5), (2, 1, 1), (12, 1, 1)], ordered=True)
