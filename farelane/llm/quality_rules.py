@@ -28,6 +28,8 @@ MAX_LOST = 0.4
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 SEPARATORS = re.compile(r"(?:^|\s)[|»›•·>/](?=\s|$)")
 SHOUTS = re.compile(r"[^\W\d_]!!+(?=\s|$)|[#*$%&]{2,}(?=[\s.,!?]|$)")
+# What a line must hold for the two patterns above to match; much faster to look for.
+MARKS, BARS = re.compile(r"[!#*$%&]"), re.compile(r"[|»›•·>/]")
 NOTICES = re.compile(
     r"all rights reserved|copyright|\bcookies?\b|privacy policy|terms of (?:use|service)|licen[sc]ed under"
     r"|subscribe|sign (?:in|up)|log ?in|click here|read more|share (?:this|on)|javascript", re.I)
@@ -37,9 +39,9 @@ COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 def line_fault(line: str) -> str | None:
     """``punctuation``, ``navigation``, ``boilerplate`` or None for one line."""
     n = len(line.split())
-    if n and 3 * len(SHOUTS.findall(line)) > n:
+    if n and MARKS.search(line) and 3 * len(SHOUTS.findall(line)) > n:
         return "punctuation"
-    if n >= 4 and 5 * len(SEPARATORS.findall(line)) > n:
+    if n >= 4 and BARS.search(line) and 5 * len(SEPARATORS.findall(line)) > n:
         return "navigation"
     if n <= 40 and NOTICES.search(line):
         return "boilerplate"
@@ -88,8 +90,10 @@ def _may_repeat(starts: np.ndarray, words: pa.Array) -> np.ndarray:
             key = key * np.uint64(0xBF58476D1CE4E5B9) + code[i : i + n]
         inside = owner[:n] == owner[WINDOW - 1 :]
         key, owner = key[inside], owner[:n][inside]
-        order = np.argsort(key)
-        found[owner[order[1:][np.diff(key[order]) == 0]]] = True
+        order = np.sort(key)
+        again = np.unique(order[1:][order[1:] == order[:-1]])
+        if len(again):
+            found[owner[again[np.minimum(np.searchsorted(again, key), len(again) - 1)] == key]] = True
     return found
 
 
