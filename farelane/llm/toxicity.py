@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelane.llm.staging import staged
 from farelane.llm.words import PUNCTUATION, byte_slices, owners, split_words
 
 # Labelled rows used to fit, and words that the model may hold.
@@ -79,46 +80,52 @@ def telling_words(words: DataFrame, n_toxic: int, n_other: int) -> list[str]:
 def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade", rows: int = TRAINING_ROWS) -> SeverityModel:
     """Fit on up to ``rows`` texts with grades 0 (harmless), 1, 2 and so on.
 
-    The sample is the ids with the smallest hashes. Rows without a grade are
-    left out. If no grade over 0 occurs, every text gets severity 0.
+    The sample is the ids with the smallest hashes; repeated rows count once.
+    Rows without a grade are left out. If no grade over 0 occurs, every text
+    gets severity 0.
     """
-    sample = (labelled.where(F.col(grade_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade"), F.col(text_column).cast("string").alias("text"))
-              .orderBy(F.xxhash64("id"), "id").limit(rows))
-    grades = dict(sample.groupBy("grade").count().collect())
+    graded = labelled.where(F.col(grade_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade"), F.col(text_column).cast("string").alias("text"))
+    chosen = staged(graded.select("id", "grade").distinct().orderBy(F.xxhash64("id"), "id", "grade").limit(rows), "graded-sample")
+    grades = dict(chosen.groupBy("grade").count().collect())
     n_other = grades.get(0, 0)
     n_toxic = sum(grades.values()) - n_other
     if not n_toxic or not n_other:
         return SeverityModel((), np.zeros(0), np.full(1, np.inf if not n_toxic else -np.inf))
-    words = _word_lists(sample)
+    chosen = F.broadcast(chosen.select(F.col("id").alias("of"), F.col("grade").alias("as")))  # at most ``rows`` rows
+    sample = graded.join(chosen, F.col("id").eqNullSafe(F.col("of")) & (F.col("grade") == F.col("as")), "left_semi")
+    words = staged(_word_lists(sample).distinct(), "graded-words")
     telling = telling_words(words, n_toxic, n_other)
     place = {w: i for i, w in enumerate(telling)}
     used = words.where(F.col("word").isin(telling)).groupBy("id", "grade").agg(F.collect_set("word").alias("words"))
     kinds = used.groupBy("grade", F.array_sort("words").alias("words")).count().collect()  # at most one row per sampled text
-    x = np.zeros((len(kinds), len(telling)), np.float32)
-    for row, kind in enumerate(kinds):
-        x[row, [place[w] for w in kind["words"]]] = 1
+    text = np.repeat(np.arange(len(kinds)), [len(k["words"]) for k in kinds])
+    word = np.array([place[w] for k in kinds for w in k["words"]], int)
     y, times = np.array([k["grade"] for k in kinds], int), np.array([k["count"] for k in kinds], float)
     plain = {g: n - times[y == g].sum() for g, n in grades.items()}  # texts without any telling word
-    x = np.vstack([x, np.zeros((len(plain), len(telling)), np.float32)])
-    return SeverityModel(tuple(telling), *fit_thresholds(x, np.append(y, list(plain)), np.append(times, list(plain.values()))))
+    y, times = np.append(y, list(plain)), np.append(times, list(plain.values()))
+    return SeverityModel(tuple(telling), *fit_thresholds(text, word, len(telling), y, times))
 
 
-def fit_thresholds(x: np.ndarray, y: np.ndarray, times: np.ndarray, steps: int = 1500, rate: float = 0.05, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(
+    text: np.ndarray, word: np.ndarray, n: int, y: np.ndarray, times: np.ndarray, steps: int = 1500, rate: float = 0.05, ridge: float = 1e-3
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and increasing thresholds that maximise the likelihood of grades ``y``.
 
-    Row ``i`` counts ``times[i]``. Gradient steps with per-parameter rates;
+    Text ``text[i]`` holds word ``word[i]``, one of ``n``; text ``k`` counts
+    ``times[k]``. Gradient steps with per-parameter rates;
     thresholds are a first one and the logarithms of the gaps between them.
     """
     top = int(y.max())
     share = times / times.sum()
     over = np.array([share[y > k].sum() for k in range(top)])
     start = -np.log(np.clip(over, 1e-4, 1 - 1e-4) / (1 - np.clip(over, 1e-4, 1 - 1e-4)))
-    parameters = np.concatenate([np.zeros(x.shape[1]), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
-    mean, square, n = np.zeros_like(parameters), np.zeros_like(parameters), x.shape[1]
+    parameters = np.concatenate([np.zeros(n), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         gaps = np.exp(parameters[n + 1 :])
         thresholds = parameters[n] + np.concatenate([[0], np.cumsum(gaps)])
-        score = x @ parameters[:n]
+        score = np.bincount(text, parameters[word], len(y))
         above = np.ones((len(y), top + 2))
         above[:, 1:-1] = 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -30, 30)))
         above[:, -1] = 0
@@ -127,7 +134,7 @@ def fit_thresholds(x: np.ndarray, y: np.ndarray, times: np.ndarray, steps: int =
         chance = np.maximum(upper - lower, 1e-12)
         d_upper, d_lower = upper * (1 - upper) / chance * share, lower * (1 - lower) / chance * share
         slope = np.zeros_like(parameters)
-        slope[:n] = x.T @ (d_upper - d_lower) - ridge * parameters[:n]
+        slope[:n] = np.bincount(word, (d_upper - d_lower)[text], n) - ridge * parameters[:n]
         by_threshold = np.bincount(y + 1, d_lower, top + 2)[1:-1] - np.bincount(y, d_upper, top + 2)[1:-1]
         slope[n] = by_threshold.sum()
         slope[n + 1 :] = gaps * np.cumsum(by_threshold[::-1])[::-1][1:]
