@@ -96,8 +96,7 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, F.when(F.col("quality") == 0, 2).otherwise(1))
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
-    return toxicity.score_severity(documents, toxicity.fit(labelled))
+    return toxicity.score_severity(documents, toxicity.fit(documents, labels.select("doc_id", grade.alias("grade"))))
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,23 +77,24 @@ def telling_words(words: DataFrame, n_toxic: int, n_other: int) -> list[str]:
     return [r["word"] for r in ranked.orderBy(F.desc("z"), "word").limit(MAX_WORDS).collect()]
 
 
-def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade", rows: int = TRAINING_ROWS) -> SeverityModel:
-    """Fit on up to ``rows`` texts with grades 0 (harmless), 1, 2 and so on.
-
-    The sample is the ids with the smallest hashes; repeated rows count once.
-    Rows without a grade are left out. If no grade over 0 occurs, every text
-    gets severity 0.
+def fit(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade", rows: int = TRAINING_ROWS
+) -> SeverityModel:
+    """Fit on the texts of up to ``rows`` labels with grades 0 (harmless), 1, 2 and so on.
+
+    The sample is the labelled ids with the smallest hashes; repeated rows count
+    once. Labels without an id, a grade or a document are left out. If no grade
+    over 0 occurs, every text gets severity 0.
     """
-    graded = labelled.where(F.col(grade_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade"), F.col(text_column).cast("string").alias("text"))
-    chosen = staged(graded.select("id", "grade").distinct().orderBy(F.xxhash64("id"), "id", "grade").limit(rows), "graded-sample")
-    grades = dict(chosen.groupBy("grade").count().collect())
+    graded = labels.select(F.col(id_column).alias("of"), F.col(grade_column).cast("int").alias("grade")).dropna().distinct()
+    chosen = staged(graded.orderBy(F.xxhash64("of"), "of", "grade").limit(rows), "graded-sample")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("of")).select("id", "grade", "text")  # at most ``rows`` ids are sent
+    grades = dict(sample.select("id", "grade").distinct().groupBy("grade").count().collect())
     n_other = grades.get(0, 0)
     n_toxic = sum(grades.values()) - n_other
     if not n_toxic or not n_other:
         return SeverityModel((), np.zeros(0), np.full(1, np.inf if not n_toxic else -np.inf))
-    chosen = F.broadcast(chosen.select(F.col("id").alias("of"), F.col("grade").alias("as")))  # at most ``rows`` rows
-    sample = graded.join(chosen, F.col("id").eqNullSafe(F.col("of")) & (F.col("grade") == F.col("as")), "left_semi")
     words = staged(_word_lists(sample).distinct(), "graded-words")
     telling = telling_words(words, n_toxic, n_other)
     place = {w: i for i, w in enumerate(telling)}

@@ -123,7 +123,7 @@ def test_classifiers_on_held_out_rows(spark):
     labels = spark.createDataFrame([(i, int(i % 4 > 0), int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
     kept = quality_classifier.classify(docs, quality_classifier.fit(docs, labels)).collect()
     assert all(r["kept"] == (r["doc_id"] % 4 > 0) for r in kept)
-    model = toxicity.fit(docs.join(labels, "doc_id").withColumnRenamed("toxic", "grade"))
+    model = toxicity.fit(docs, labels.withColumnRenamed("toxic", "grade"))
     assert all(r["toxic"] == (r["doc_id"] % 5 == 0) for r in toxicity.score_severity(docs, model).collect())
 
 
