@@ -7,7 +7,8 @@ The raw inputs are the bronze trip tables ``yellow_trips`` and
 status log ``status_history`` and the ``passengers`` manifest. Gold models
 are built from bronze inside each job's plan, so every job's work grows with
 the trip tables it reads. Jobs that publish tables write them under the
-session's shared checkpoint folder.
+session's shared checkpoint folder. Audits merge their result into control
+tables under ``store``; without one they start new tables in a folder of the run.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.operators.availability import DEFAULT_YEARS
+from farelane.operators.availability import DEFAULT_YEARS, partition_grid
 from farelane.operators.impute import impute_median
 from farelane.operators.quality import (
     Contract,
+    assert_contract,
     check_accepted_range,
     check_accepted_values,
     check_contract,
@@ -27,10 +29,10 @@ from farelane.operators.quality import (
     check_relationships,
     check_unique,
 )
-from farelane.plans import analytics, audit, diagnostics, gold, pipeline, quality, silver
+from farelane.plans import analytics, audit, control, diagnostics, gold, pipeline, quality, silver
 from farelane.schemas import SERVICES
 from farelane.session import run_folder
-from farelane.sources.lookups import payment_type_lookup, ratecode_lookup
+from farelane.sources.sinks import export_csv
 from farelane.sources.tables import Tables
 
 # Numeric passenger columns the imputation job fills.
@@ -38,6 +40,7 @@ PASSENGER_NUMERIC = ("age", "fare", "parch", "pclass", "sibsp", "survived")
 
 # Contract of the availability manifest.
 MANIFEST_URL_PATTERN = r"^https://.+/(yellow|green)_tripdata_\d{4}-\d{2}\.parquet$"
+MANIFEST_COLUMNS = ("year", "month", "service_type", "url", "has_parquet")
 
 
 def _now() -> _dt.datetime:
@@ -48,6 +51,11 @@ def _fact(t: Tables) -> DataFrame:
     return gold.fct_trips(t.yellow_trips, t.green_trips, t.taxi_zones)
 
 
+def _stored(spark: SparkSession, store: str | None, name: str) -> str:
+    """Path of control table ``name``."""
+    return f"{store or run_folder(spark, 'control')}/{name}"
+
+
 def _silver(t: Tables) -> DataFrame:
     return silver.silver_trips(t.yellow_trips, t.green_trips, t.taxi_zones)
 
@@ -205,48 +213,52 @@ def orphan_codes(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.orphan_codes(_silver(t), t.taxi_zones)
 
 
-def load_audit(spark: SparkSession, folder: str, services=SERVICES, years=DEFAULT_YEARS) -> DataFrame:
+def load_audit(spark: SparkSession, folder: str, services=SERVICES, years=DEFAULT_YEARS,
+               store: str | None = None) -> DataFrame:
+    """Rows loaded per expected file month, merged into the stored audit."""
     t = Tables(spark, folder)
-    return audit.load_audit(spark, t.yellow_trips, t.green_trips, services, years)
+    rows = audit.load_audit(spark, t.yellow_trips, t.green_trips, services, years)
+    return control.store_grid(rows, partition_grid(spark, services, years), _stored(spark, store, "load_audit"))
 
 
-def audit_coverage_matrix(spark: SparkSession, folder: str, clock: _dt.datetime | None = None) -> DataFrame:
-    return audit.audit_coverage_matrix(load_audit(spark, folder), clock or _now())
+def audit_coverage_matrix(spark: SparkSession, folder: str, clock: _dt.datetime | None = None,
+                          services=SERVICES, years=DEFAULT_YEARS, store: str | None = None) -> DataFrame:
+    """Coverage by what was loaded, merged into the stored coverage table."""
+    rows = audit.audit_coverage_matrix(load_audit(spark, folder, services, years, store), clock or _now())
+    return control.store_grid(rows, partition_grid(spark, services, years), _stored(spark, store, "audit_coverage"))
 
 
 def source_manifest(spark: SparkSession, folder: str, services=None, years=None) -> DataFrame:
-    return audit.source_manifest(Tables(spark, folder).url_probes, services, years)
+    """Which monthly files exist, by their latest probe; raises if it breaks its contract."""
+    manifest = audit.source_manifest(Tables(spark, folder).url_probes, services, years)
+    assert_contract(manifest, Contract(required=MANIFEST_COLUMNS, url_column="url", url_pattern=MANIFEST_URL_PATTERN))
+    return manifest
 
 
-def availability_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def availability_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Latest probes merged into the stored coverage state."""
     t = Tables(spark, folder)
-    return audit.availability_refresh(t.url_probes, t.coverage_state)
+    return control.store_availability(audit.strict_probe_matrix(t.url_probes), t.coverage_state,
+                                      _stored(spark, store, "coverage_state"))
 
 
-def coverage_status_refresh(spark: SparkSession, folder: str, clock: _dt.datetime | None = None) -> DataFrame:
+def coverage_status_refresh(spark: SparkSession, folder: str, clock: _dt.datetime | None = None,
+                            store: str | None = None) -> DataFrame:
+    """Load status of every probed file month, merged into the stored status log."""
     t = Tables(spark, folder)
-    manifest = audit.source_manifest(t.url_probes)
-    return audit.coverage_status_refresh(manifest, t.yellow_trips, t.green_trips, t.status_history,
-                                         audit.format_clock(clock or _now()))
+    fresh = audit.coverage_status(source_manifest(spark, folder), t.yellow_trips, t.green_trips,
+                                  audit.format_clock(clock or _now()))
+    return control.store_status(fresh, t.status_history, _stored(spark, store, "status_log"))
 
 
 # Data quality ---------------------------------------------------------------
 
-def _quality_tables(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
-    return {
-        "silver_trips": _silver(t),
-        "payment_type_lookup": payment_type_lookup(spark),
-        "ratecode_lookup": ratecode_lookup(spark),
-        "taxi_zones": t.taxi_zones,
-        "dim_zone": gold.dim_zone(t.taxi_zones),
-        "dim_payment_type": gold.dim_payment_type(spark),
-        "dim_ratecode": gold.dim_ratecode(spark),
-        "fct_trips": _fact(t),
-    }
-
-
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(_quality_tables(spark, Tables(spark, folder)))
+    """The declared checks, run on models that are written first; the report is stored with them."""
+    t = Tables(spark, folder)
+    run = run_folder(spark, "quality_report")
+    pipeline.gold_build(spark, t.yellow_trips, t.green_trips, t.taxi_zones, run)
+    return spark.read.parquet(f"{run}/quality_report").orderBy("model", "column_name", "check_name")
 
 
 def check_not_null_default(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +312,7 @@ def check_contract_manifest(spark: SparkSession, folder: str, services=SERVICES,
     m = audit.source_manifest(Tables(spark, folder).url_probes, services, years)
     contract = Contract(
         expected_rows=len(services) * len(years) * 12,
-        required=("year", "month", "service_type", "url", "has_parquet"),
+        required=MANIFEST_COLUMNS,
         types=(("year", "integer"), ("month", "integer"), ("has_parquet", "boolean")),
         url_column="url",
         url_pattern=MANIFEST_URL_PATTERN,
@@ -311,11 +323,14 @@ def check_contract_manifest(spark: SparkSession, folder: str, services=SERVICES,
 # Imputation -----------------------------------------------------------------
 
 def passenger_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Six numeric passenger columns with NULLs filled by the upper median."""
+    """Six numeric passenger columns with NULLs filled by the upper median,
+    exported as CSV too."""
     p = Tables(spark, folder).passengers.select(*PASSENGER_NUMERIC)
     if p.isEmpty():
         raise ValueError("passenger table is empty")
-    return impute_median(p)
+    filled = impute_median(p)
+    export_csv(filled, f"{run_folder(spark, 'passenger_imputation')}/passengers_csv")
+    return filled
 
 
 def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
