@@ -132,11 +132,12 @@ def find_overlaps(
     in common with the item. Case and punctuation around words are ignored.
     NULL and empty texts on either side match nothing; items with equal texts
     are reported by the smallest id; repeated documents are found each, under
-    their common id once.
+    their common id once. A NULL id is an id like any other.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    # Ids are wrapped, so that NULL ids join like any other.
+    rows = documents.select(F.struct(F.col(id_column).alias("of")).alias("id"), F.col(text_column).cast("string").alias("text"))
     items = staged(benchmark.where(F.trim(item_text_column) != "").groupBy(F.col(item_text_column).alias("text"))
-                   .agg(F.min(item_column).alias("id")).select("id", "text"), "benchmark-items")
+                   .agg(F.struct(F.min(item_column).alias("of")).alias("id")).select("id", "text"), "benchmark-items")
     span = len(MASKS[0])
     words = F.size(F.filter(F.split("text", r"[ \t\n\x0B\f\r]+"), lambda w: w != ""))
     short = items.select(words.alias("n")).where(F.col("n") < span).distinct().collect()  # fewer than a mask is wide
@@ -169,4 +170,4 @@ def find_overlaps(
                     schema.names)
 
     found = pairs.mapInArrow(verify, schema).groupBy("id", "item").agg(F.max(F.struct("n_equal", "n_words", "start")).alias("best"))
-    return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.start", "best.n_words", "best.n_equal")
+    return found.select(F.col("id.of").alias(id_column), F.col("item.of").alias(item_column), "best.start", "best.n_words", "best.n_equal")

@@ -71,7 +71,7 @@ def mix(
     has none. ``budget`` is in tokens, by default all that ``documents`` holds.
     A leaf's last document is taken if at least half of it fits. NULL levels are groups of
     their own; NULL tokens count as 0; documents without tokens come along
-    only with whole epochs; rows sharing an id are chosen one by one.
+    only with whole epochs; rows equal in all of these columns get the same epochs.
     """
     rows = staged(documents.select(F.col(id_column).alias("id"), *levels, F.coalesce(F.col(tokens), F.lit(0)).cast("long").alias("n")), "mixture-rows")
     leaves = rows.groupBy(*levels).agg(F.sum("n").alias("supply"), F.count("*").alias("n_documents"))
@@ -97,7 +97,7 @@ def mix(
     placed = placed.join(last, F.col("leaf") == F.col("in"), "left")
     columns = ["id", *levels, "n"]
     sure = placed.where("last is null or stretch <> last").select(*columns, (F.col("full") + F.coalesce(F.col("stretch") < F.col("last"), F.lit(False)).cast("int")).alias("epochs"))
-    running = F.sum("n").over(Window.partitionBy("leaf").orderBy("order", "id", "n").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    running = F.sum("n").over(Window.partitionBy("leaf").orderBy("order", "id", "n")) - F.col("n")  # equal rows get equal sums
     edge = placed.where("stretch = last").withColumn("running", F.col("before") + running).select(
         *columns, (F.col("full") + ((F.col("n") > 0) & (2 * F.col("running") + F.col("n") <= 2 * F.col("rest"))).cast("int")).alias("epochs"))
     return sure.unionByName(edge).where("epochs > 0").select(F.col("id").alias(id_column), *levels, F.col("n").alias(tokens), "epochs")
