@@ -29,7 +29,7 @@ from farelane.operators.quality import (
     check_relationships,
     check_unique,
 )
-from farelane.plans import analytics, audit, control, diagnostics, gold, pipeline, quality, silver
+from farelane.plans import analytics, audit, control, diagnostics, gold, layout, pipeline, quality, silver
 from farelane.schemas import SERVICES
 from farelane.session import run_folder
 from farelane.sources.sinks import export_csv
@@ -77,11 +77,11 @@ def fct_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _fact(Tables(spark, folder))
 
 
-def gold_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the gold tables and the quality report; rows per gold table."""
+def gold_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write the gold tables and the quality report to ``store``; rows per gold table."""
     t = Tables(spark, folder)
     return pipeline.gold_build(spark, t.yellow_trips, t.green_trips, t.taxi_zones,
-                               run_folder(spark, "gold_build"))
+                               store or run_folder(spark, "gold_build"))
 
 
 # Reports --------------------------------------------------------------------
@@ -348,31 +348,23 @@ CLUSTERED_COLUMNS = ("trip_sk", "pu_zone_sk", "pickup_datetime", "pickup_date",
 def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact clustered and unclustered, store the rows each layout
     reads for a one-year date filter, and return the clustered rows."""
-    from farelane.plans import layout
-    import os
     run = run_folder(spark, "clustered_fact_layout")
-    fact = _fact(Tables(spark, folder))
-    clustered, plain = os.path.join(run, "fct_trips_clustered"), os.path.join(run, "fct_trips_plain")
-    # The fact is computed once: the unclustered copy is written first and
-    # the clustered layout is derived from it.
-    layout.write_unclustered(fact, plain)
-    layout.write_clustered(spark.read.parquet(plain).drop("pickup_date"), clustered, num_files=_files_for(spark))
-    layout.layout_report(spark, clustered, plain).write.mode("overwrite").parquet(os.path.join(run, "report"))
+    clustered = f"{run}/fct_trips"
+    plain = layout.publish_fact(_fact(Tables(spark, folder)), clustered)
+    layout.layout_report(spark, clustered, plain).write.mode("overwrite").parquet(f"{run}/report")
     return spark.read.parquet(clustered).select(*CLUSTERED_COLUMNS)
 
 
-def _files_for(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def trips_in_range(spark: SparkSession, folder: str, lo: str = "2019-01-01 00:00:00",
-                   hi: str = "2020-01-01 00:00:00", zone_ids=None) -> DataFrame:
-    """Range scan of the clustered fact on pickup time (and zones)."""
-    from farelane.plans import layout
-    import os
-    run = run_folder(spark, "trips_in_range")
-    path = os.path.join(run, "fct_trips_clustered")
-    layout.write_clustered(_fact(Tables(spark, folder)), path, num_files=_files_for(spark))
-    rows = layout.trips_in_range(spark.read.parquet(path), lo, hi, zone_ids)
+                   hi: str = "2020-01-01 00:00:00", zone_ids=None, published: str | None = None) -> DataFrame:
+    """Range scan of the clustered fact on pickup time (and zones).
+
+    ``published`` is the path of a fact that ``gold_build`` wrote; without it,
+    the fact is built and published first.
+    """
+    if published is None:
+        published = f"{run_folder(spark, 'trips_in_range')}/fct_trips"
+        layout.publish_fact(_fact(Tables(spark, folder)), published)
+    rows = layout.trips_in_range(spark.read.parquet(published), lo, hi, zone_ids)
     return rows.select("trip_sk", "pu_zone_sk", "pickup_datetime", "service_type", "total_amount",
                        "year", "month")

@@ -98,13 +98,11 @@ def duplicate_loads(yellow_trips: DataFrame, green_trips: DataFrame) -> DataFram
     key = ["service_type", "vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid",
            "dolocationid", "payment_type", "ratecodeid", "trip_distance", "total_amount"]
     file_no = F.col("year") * 100 + F.col("month")
-    # Collapse copies per (trip, run, file) first: every later step sees at
-    # most one row per run and file month of a trip, however hot the trip.
-    per_load = trips.groupBy(*key, "run_id", "year", "month").agg(_count().alias("n"))
-    agg = per_load.groupBy(*key).agg(
-        F.sum("n").alias("copies"),
-        F.count_distinct("run_id").alias("runs"),
-        F.count_distinct("year", "month").alias("files"),
+    # One shuffle; the sets hold a trip's loads, of which there are few however often it occurs.
+    agg = trips.groupBy(*key).agg(
+        _count().alias("copies"),
+        F.size(F.collect_set("run_id")).cast("long").alias("runs"),
+        F.size(F.collect_set(file_no)).cast("long").alias("files"),
         F.min(file_no).alias("first_file"),
         F.max(file_no).alias("last_file"),
     )
