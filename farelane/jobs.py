@@ -360,11 +360,11 @@ def trips_in_range(spark: SparkSession, folder: str, lo: str = "2019-01-01 00:00
     """Range scan of the clustered fact on pickup time (and zones).
 
     ``published`` is the path of a fact that ``gold_build`` wrote; without it,
-    the fact is built and published first.
+    the range's part of the fact is built and published first.
     """
     if published is None:
         published = f"{run_folder(spark, 'trips_in_range')}/fct_trips"
-        layout.publish_fact(_fact(Tables(spark, folder)), published)
+        layout.publish_fact(_fact(Tables(spark, folder)).where(layout.picked_up_between(lo, hi)), published)
     rows = layout.trips_in_range(spark.read.parquet(published), lo, hi, zone_ids)
     return rows.select("trip_sk", "pu_zone_sk", "pickup_datetime", "service_type", "total_amount",
                        "year", "month")
