@@ -8,6 +8,7 @@ themselves are compared at the same alignment.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +23,28 @@ from farelane.llm.staging import staged
 from farelane.llm.words import PUNCTUATION, byte_slices, owners, split_words
 from farelane.operators.joins import broadcast_if_bounded
 
-# 1 reads a word, 0 ignores it. Ignored positions differ from mask to mask.
-MASKS = ("11101100111", "11010110111", "10111011011")
 MIN_OVERLAP, MIN_EQUAL = 13, 0.8
+# Masks by the words of a passage; 1 reads a word, 0 ignores it. Wherever a fifth of the words is replaced,
+# one mask of the row still hits. The last row is for all longer passages too; under five words, all must be equal.
+MASKS = {
+    5: ("1111", "11011", "10111", "11101"),
+    6: ("1111", "11011"),
+    7: ("11111", "110111", "111011"),
+    8: ("111111", "1101111", "11110011", "111010011", "110101011", "110010111"),
+}
+LONG = max(MASKS)
 # Bits of the table of benchmark hashes that every task gets: 2 MB, whatever the benchmark's size.
 TABLE_BITS = 1 << 24
 
 
+def masks_for(n: int, equal: float = MIN_EQUAL) -> tuple[str, ...]:
+    """Masks of which one hits any passage of ``n`` words that has the share ``equal`` in common with an item."""
+    if equal < MIN_EQUAL:
+        # So many equal words stand together somewhere, in longer passages too.
+        return ("1" * max(1, math.ceil(equal * n / ((1 - equal) * n + 1) - 1e-9)),)
+    return MASKS[min(n, LONG)] if n >= min(MASKS) else ("1" * n,)
+
+
 def normal_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Words in lower case without punctuation around them, and where each text's start.
 
@@ -60,20 +76,20 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return key
 
 
-def _seeds(rows: DataFrame, masks: tuple[str, ...], table: np.ndarray | None, whole: bool) -> DataFrame:
-    """``(id, at, seed)`` of each text; only seeds in ``table`` if given; with ``whole``, only of texts as long as a mask or longer than the longest."""
+def _seeds(rows: DataFrame, masks: dict[str, set[int]], table: np.ndarray | None = None) -> DataFrame:
+    """``(id, at, seed)`` of each text: the seeds in ``table``, or without one those of the masks meant for the text's length."""
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("at", T.LongType()), T.StructField("seed", T.LongType())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in byte_slices(batches, "text"):
             starts, words = normal_words(part.column("text"))
-            hashed, owner, length = word_hashes(words), owners(starts), np.diff(starts)
+            hashed, owner, length = word_hashes(words), owners(starts), np.minimum(np.diff(starts), LONG)
             for mask in masks:
                 key = seed_hashes(hashed, mask)
                 fits = owner[: len(key)] == owner[len(mask) - 1 :] if len(key) else np.empty(0, bool)
-                if whole and len(mask) < len(MASKS[0]):
-                    fits &= length[owner[: len(key)]] == len(mask)
-                if table is not None:
+                if table is None:
+                    fits &= np.isin(length, list(masks[mask]))[owner[: len(key)]]
+                else:
                     slot = key % np.uint64(TABLE_BITS)
                     fits &= (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 at = np.flatnonzero(fits)
@@ -101,13 +117,14 @@ def best_overlap(document: np.ndarray, item: np.ndarray, shift: int, least: int,
     """Longest run of aligned words with enough equal ones: its start in the document, length and equal words.
 
     ``shift`` is the place in the document of the item's first word. The run
-    begins and ends with equal words, has ``least`` words (or all of a shorter
-    item's) and at least the share ``equal`` of them the same.
+    has ``least`` words (or all of a shorter item's) and at least the share
+    ``equal`` of them the same. Replaced words at its ends only count where
+    it would be too short without them.
     """
     first, last = max(0, -shift), min(len(item), len(document) - shift)
     same = document[first + shift : last + shift] == item[first:last]
     places, least = np.flatnonzero(same), min(least, len(item))
-    if not len(places):
+    if not len(places) or len(same) < least:
         return None
     # Over equal places i <= j, the run i..j holds j - i + 1 equal words among places[j] - places[i] + 1.
     rank = np.arange(len(places))
@@ -116,9 +133,13 @@ def best_overlap(document: np.ndarray, item: np.ndarray, shift: int, least: int,
     best = None
     for j in rank:
         i = int(np.searchsorted(-lowest[: j + 1], -(gain[j] + 1 - equal + 1e-9)))
-        if i <= j and (length := int(places[j] - places[i]) + 1) >= least and (best is None or length > best[1]):
-            best = int(places[i]) + first + shift, length, int(j) - i + 1
-    return best
+        length = max(int(places[j] - places[min(i, j)]) + 1, least)
+        if i <= j and j - i + 1 >= equal * length - 1e-9 and (best is None or length > best[1]):
+            best = min(int(places[i]), len(same) - length), length
+    if best is None:
+        return None
+    start, length = best
+    return start + first + shift, length, int(same[start : start + length].sum())
 
 
 def find_overlaps(
@@ -138,12 +159,14 @@ def find_overlaps(
     rows = documents.select(F.struct(F.col(id_column).alias("of")).alias("id"), F.col(text_column).cast("string").alias("text"))
     items = staged(benchmark.where(F.trim(item_text_column) != "").groupBy(F.col(item_text_column).alias("text"))
                    .agg(F.struct(F.min(item_column).alias("of")).alias("id")).select("id", "text"), "benchmark-items")
-    span = len(MASKS[0])
     words = F.size(F.filter(F.split("text", r"[ \t\n\x0B\f\r]+"), lambda w: w != ""))
-    short = items.select(words.alias("n")).where(F.col("n") < span).distinct().collect()  # fewer than a mask is wide
-    masks = (*MASKS, *("1" * r["n"] for r in sorted(short)))
-    known = staged(_seeds(items, masks, None, True), "benchmark-seeds")
-    hits = _seeds(rows, masks, _table(known), False)
+    masks = {}  # and the lengths of the items that each is for
+    for (length,) in items.select(F.least(words, F.lit(LONG))).distinct().collect():
+        for n in range(max(1, min(min_overlap, length)), length + 1):
+            for mask in masks_for(n, min_equal):
+                masks.setdefault(mask, set()).add(length)
+    known = staged(_seeds(items, masks), "benchmark-seeds")
+    hits = _seeds(rows, masks, _table(known))
     joined = hits.join(broadcast_if_bounded(known.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "seed")), "seed")
     found = staged(joined.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.count("*").alias("hits")), "benchmark-hits")
     per_item = found.groupBy("id", "item").agg(F.collect_set("shift").alias("shifts"))

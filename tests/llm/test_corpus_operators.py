@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -101,6 +102,37 @@ def test_substituted_passage_is_found(spark):
     assert [tuple(r) for r in found] == [(1, 5, 50, 40, 38)]
 
 
+@pytest.mark.parametrize("n", range(1, 25))
+def test_masks_hit_wherever_words_are_replaced(n):
+    masks = [(int(m, 2) << at) for m in decontamination.masks_for(n) for at in range(n - len(m) + 1)]
+    for places in combinations(range(n), n // 5):
+        replaced = sum(1 << i for i in places)
+        assert any(not m & replaced for m in masks), places
+
+
+def test_replaced_words_are_found_in_short_and_long_items(spark):
+    items, rows = [], []
+    for n in (3, 5, 6, 7, 8, 10, 12, 13, 15, 20):
+        items.append((n, " ".join(f"w{n}x{i}" for i in range(n))))
+        for places in [*combinations(range(n), n // 5)][:: 1 if n < 15 else 37] + ([(1, 2, 8, 9)] if n == 20 else []):
+            words = ["changed" if i in places else w for i, w in enumerate(items[-1][1].split())]
+            rows.append((len(rows), n, " ".join(["before", *words, "after"])))
+        words = ["changed" if i <= n // 5 else w for i, w in enumerate(items[-1][1].split())]
+        rows.append((len(rows), None if n < 15 else n, " ".join(words)))  # one word too many, unless the rest is long enough
+    found = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, n long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, n) for d, n, _ in rows if n}
+    assert all(r["n_words"] >= min(13, r["item_id"]) and r["n_equal"] >= 0.8 * r["n_words"] for r in found)
+
+
+def test_looser_rules_find_all_their_passages(spark):
+    item = [f"w{i}" for i in range(20)]
+    rows = [(i, " ".join("changed" if k in places else w for k, w in enumerate(item))) for i, places in enumerate([(1, 4, 7, 10, 13, 16), (2, 5, 8, 11, 14, 17)])]
+    rows.append((2, " ".join(item[4:10]).replace("w6", "changed")))
+    documents, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_overlaps(documents, items, min_equal=0.7).collect()} == {0, 1}
+    assert {r["doc_id"] for r in decontamination.find_overlaps(documents, items, min_overlap=6).collect()} == {0, 2}  # 0 ends with five of six
+
+
 def test_damaged_records_are_located(spark):
     rows = [("a", i * 70_000, f"record {i}") for i in range(100)] + [("b", 0, None)]
     schema = "archive string, offset long, record string"
