@@ -22,21 +22,23 @@ from farelane.llm.encoding import encoder
 from farelane.llm.words import byte_slices
 
 SHARD_BYTES = 8 << 20
-SYMBOLS = 1 << 16
+# Symbols that 2 and 4 bytes can number.
+NARROW, WIDE = 1 << 16, 1 << 32
 # Rounds of replacement, pairs replaced in one round, and how often a pair must occur.
 ROUNDS, PAIRS, LEAST = 8, 2000, 16
 
 
-def compress(tokens: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def compress(tokens: np.ndarray, limit: int = WIDE) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """First rule's number, rules as symbol pairs, tokens behind each rule, and the symbols left.
 
-    Symbols below the first rule's number are tokens. Each round counts all
+    Symbols below the first rule's number are tokens; rules are numbered below
+    ``limit``. Each round counts all
     neighbouring pairs and replaces the most frequent ones from left to right.
     """
     first = int(tokens.max()) + 1 if len(tokens) else 0
     symbols, rules, lengths = tokens.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.int64)
     for _ in range(ROUNDS):
-        room = min(PAIRS, SYMBOLS - first - len(rules))
+        room = min(PAIRS, limit - first - len(rules))
         if room <= 0 or len(symbols) < 2:
             break
         pairs, times = np.unique(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:], return_counts=True)
@@ -57,12 +59,30 @@ def compress(tokens: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarra
         start = np.concatenate([[True], np.diff(at) > 1])
         at = at[(at - at[start][np.cumsum(start) - 1]) % 2 == 0]  # overlapping pairs: every other one
         of = np.concatenate([np.ones(first, np.int64), lengths])
-        symbols[at] = size + rule[at] - 1
+        symbols[at] = rule[at].astype(np.uint32) + np.uint32(size - 1)
         symbols = np.delete(symbols, at + 1)
         rules, lengths = np.vstack([rules, np.column_stack([left, right]).astype(np.uint32)]), np.concatenate([lengths, of[left] + of[right]])
     return first, rules, lengths, symbols
 
 
+def symbol_width(first: int, rules: np.ndarray) -> int:
+    """Bytes of a symbol in a shard with these rules."""
+    return 2 if first + len(rules) <= NARROW else 4
+
+
+def compress_shard(tokens: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``compress``, with the number of rules that makes the shard smallest.
+
+    Where token ids leave too few 2-byte numbers for all rules, this is either
+    as many rules as fit, or all rules and symbols of 4 bytes.
+    """
+    first = int(tokens.max(initial=0)) + 1
+    if first + ROUNDS * PAIRS <= NARROW:
+        return compress(tokens, NARROW)
+    shards = [compress(tokens, limit) for limit in (NARROW, WIDE) if first <= limit]
+    return min(shards, key=lambda s: symbol_width(*s[:2]) * (s[1].size + len(s[3])) + s[2].nbytes)
+
+
 def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The tokens that ``symbols`` stand for."""
     while len(at := np.flatnonzero(symbols >= first)) and len(rules):
@@ -120,8 +140,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, i
             own = np.ones(len(tokens), bool)
             own[ends - 1] = False
             tokens[own] = ids
-            first, rules, lengths, symbols = compress(tokens)
-            width = 2 if first + len(rules) <= SYMBOLS else 4
+            first, rules, lengths, symbols = compress_shard(tokens)
+            width = symbol_width(first, rules)
             ids_list = pa.ListArray.from_arrays(pa.array([0, texts.num_rows], pa.int32()), texts.column("id"))
             values = [part, number, start, len(tokens), None, (sizes + 1).tolist(), first, width, rules.astype(f"<u{width}").tobytes(), lengths.astype("<i8").tobytes(), symbols.astype(f"<u{width}").tobytes()]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), None, pa.list_(pa.int32()), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]

@@ -60,6 +60,20 @@ def test_token_files_round_trip(spark, documents, encoded, tmp_path):
     assert (token_archive.read_range(spark, path, 100, 900) == whole[100:900]).all()
 
 
+@pytest.mark.parametrize("largest", [40_000, 65_535, 65_536, 200_000])
+def test_shards_of_any_vocabulary_get_a_grammar(largest):
+    tokens = np.tile(np.random.default_rng(1).integers(0, largest, 500), 100).astype(np.uint32)
+    tokens[7] = largest
+    first, rules, lengths, symbols = token_archive.compress_shard(tokens)
+    assert len(rules) and len(symbols) < len(tokens) / 4
+    assert (token_archive.decode(first, rules, lengths, symbols) == tokens).all()
+
+
+def test_few_repeats_keep_narrow_symbols():
+    tokens = np.random.default_rng(1).permutation(65_536).astype(np.uint32)
+    assert token_archive.symbol_width(*token_archive.compress_shard(tokens)[:2]) == 2
+
+
 def test_repeated_strings_equal_brute_force(documents, texts):
     found, seen = {r["doc_id"]: r for r in repeated_text.remove_repeats(documents).collect()}, set()
     for i, text in enumerate(texts):
