@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm import decontamination, mixture, quality_classifier, quality_rules, simhash, token_archive, token_counts, toxicity
+from farelane.llm import (
+    decontamination, license_scan, mixture, periodic_runs, quality_classifier, quality_rules, simhash, token_archive, token_counts, toxicity, whitening)
 from farelane.llm.repeated_text import remove_repeats
 from farelane.session import run_folder
 
@@ -104,3 +105,40 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeats(table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the one with most periods, and checksums.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for each run, ``collapsed_sha256`` the text without repeated periods.
+    """
+    found = periodic_runs.periodic_runs(documents)
+    # Of runs with equally many periods the first, then the one with the shortest period.
+    best = F.expr("array_max(transform(runs, r -> struct(r.length / r.period as periods, -r.start as start, -r.period as period, r.length as length)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"), (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"), F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 directions of greatest variance, each scaled to variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=16)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names, by fixed phrases and by likeness to usual notices.
+
+    ``n_base``, ``first_word`` and ``last_word`` are about places of the phrases;
+    ``score`` is the greatest share of a template's words found together.
+    """
+    templates = license_scan.PHRASES + license_scan.NOTICES
+    found = license_scan.find_licenses(table(spark, folder, "documents"), templates)
+    label = F.array(*[F.lit(t.label) for t in templates])
+    exact = F.array(*[F.lit(t.consecutive) for t in templates])
+    named = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: F.get(label, m["template"])))), ",")
+    base = F.filter("matches", lambda m: F.get(exact, m["template"]))
+    places = F.flatten(F.transform(base, lambda m: m["places"]))
+    return found.select("doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+                        named(base).alias("base_labels"), named(F.col("matches")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"))
