@@ -24,6 +24,8 @@ from farelane.llm.words import PUNCTUATION, byte_slices, owners, split_words
 from farelane.operators.joins import broadcast_if_bounded
 
 MIN_OVERLAP, MIN_EQUAL = 13, 0.8
+# Words that an item needs to be searched.
+MIN_WORDS = 8
 # Masks by the words of a passage; 1 reads a word, 0 ignores it. Wherever a fifth of the words is replaced,
 # one mask of the row still hits. The last row is for all longer passages too; under five words, all must be equal.
 MASKS = {
@@ -145,12 +147,14 @@ def best_overlap(document: np.ndarray, item: np.ndarray, shift: int, least: int,
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     item_column: str = "item_id", item_text_column: str = "text", min_overlap: int = MIN_OVERLAP, min_equal: float = MIN_EQUAL,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Benchmark passages inside documents, one row per document and item.
 
     A passage counts if a run of at least ``min_overlap`` words (all words of a
     shorter item), at one alignment, has the share ``min_equal`` of its words
-    in common with the item. Case and punctuation around words are ignored.
+    in common with the item. Items under ``min_words`` words, such as "Yes", are not
+    searched: such words stand in many texts that never saw the benchmark. Case and punctuation around words are ignored.
     NULL and empty texts on either side match nothing; items with equal texts
     are reported by the smallest id; repeated documents are found each, under
     their common id once. A NULL id is an id like any other.
@@ -160,6 +164,7 @@ def find_overlaps(
     items = staged(benchmark.where(F.trim(item_text_column) != "").groupBy(F.col(item_text_column).alias("text"))
                    .agg(F.struct(F.min(item_column).alias("of")).alias("id")).select("id", "text"), "benchmark-items")
     words = F.size(F.filter(F.split("text", r"[ \t\n\x0B\f\r]+"), lambda w: w != ""))
+    items = items.where(words >= min_words)
     masks = {}  # and the lengths of the items that each is for
     for (length,) in items.select(F.least(words, F.lit(LONG))).distinct().collect():
         for n in range(max(1, min(min_overlap, length)), length + 1):

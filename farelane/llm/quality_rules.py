@@ -30,9 +30,11 @@ SEPARATORS = re.compile(r"(?:^|\s)[|»›•·>/](?=\s|$)")
 SHOUTS = re.compile(r"[^\W\d_]!!+(?=\s|$)|[#*$%&]{2,}(?=[\s.,!?]|$)")
 # What a line must hold for the two patterns above to match; much faster to look for.
 MARKS, BARS = re.compile(r"[!#*$%&]"), re.compile(r"[|»›•·>/]")
+# Wordings of notices, and lines that hold nothing but an invitation to click.
 NOTICES = re.compile(
-    r"all rights reserved|copyright|\bcookies?\b|privacy policy|terms of (?:use|service)|licen[sc]ed under"
-    r"|subscribe|sign (?:in|up)|log ?in|click here|read more|share (?:this|on)|javascript", re.I)
+    r"\ball rights reserved\b|\bcopyright (?:©|\(c\)|\d{4})|©\s*\d{4}|\b(?:use|uses|accept|accept all|allow|these) cookies\b|\bcookie (?:policy|settings|preferences)\b"
+    r"|\bprivacy policy\b|\bterms of (?:use|service)\b|\blicen[sc]ed under\b|\b(?:enable|requires|turn on|without) javascript\b"
+    r"|^\W*(?:read more|sign (?:in|up)(?: now)?|log ?in|subscribe(?: now| to (?:our|the) .*)?|click here(?: (?:to|for) .*)?|share (?:this|on \w+))\W*$", re.I)
 COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -127,5 +129,5 @@ def clean_documents(
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return rows.mapInArrow(judge, schema).select(
-        F.col("id").alias(id_column), *COLUMNS, "n_lost_words", failed.alias("base_failed"),
-        (~failed & (F.col("n_lost_words") <= max_lost * F.col("n_words"))).alias("kept"), "clean_text")
+        F.col("id").alias(id_column), *COLUMNS, failed.alias("base_failed"),
+        (~failed & (F.col("n_lost_words") <= max_lost * F.col("n_words"))).alias("kept"), "n_lost_words", "clean_text")

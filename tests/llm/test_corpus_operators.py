@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from farelane.llm import (
-    decontamination, fixity, mixture, quality_classifier, quality_rules, repeated_text, simhash, token_archive, token_counts, toxicity)
+    decontamination, encoding, fixity, mixture, quality_classifier, quality_rules, repeated_text, simhash, token_archive, token_counts, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, kept string"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -133,11 +133,38 @@ def test_replaced_words_are_found_in_short_and_long_items(spark):
             rows.append((len(rows), n, " ".join(["before", *words, "after"])))
         words = ["changed" if i <= n // 5 else w for i, w in enumerate(items[-1][1].split())]
         rows.append((len(rows), None if n < 15 else n, " ".join(words)))  # one word too many, unless the rest is long enough
-    found = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, n long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, n long, text string"), spark.createDataFrame(items, "item_id long, text string"), min_words=1).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, n) for d, n, _ in rows if n}
     assert all(r["n_words"] >= min(13, r["item_id"]) and r["n_equal"] >= 0.8 * r["n_words"] for r in found)
 
 
+def test_items_of_few_words_condemn_no_document(spark):
+    rows = [(1, "yes it is true and they said yes"), (2, "Answer: one two three four five six seven eight."), (3, "one two three four five six seven")]
+    items = [(1, "Yes"), (2, "it is true"), (3, "One two three four five six seven eight"), (4, "one two three four five six seven")]
+    found = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(2, 3)}
+
+
+@pytest.mark.parametrize("line", ["The catalog in the library lists four hundred old maps", "Bake the cookies for ten minutes", "He wrote the editor in JavaScript", "Children should read more books",
+                                  "Read more books this year", "They had to sign in ink", "Copyright is a right of authors", "Many people subscribe to that view"])
+def test_prose_is_no_boilerplate(line):
+    assert quality_rules.line_fault(line) is None
+
+
+@pytest.mark.parametrize("line", ["We use cookies to improve your visit.", "© 2019 Example. All rights reserved.", "Read more", "> Log in", "Subscribe to our newsletter", "Please enable JavaScript", "Click here to go on"])
+def test_notices_are_boilerplate(line):
+    assert quality_rules.line_fault(line) == "boilerplate"
+
+
+def test_encoded_words_equal_the_library():
+    from tokenizers import Tokenizer
+
+    pick, letters = random.Random(4), [chr(c) for c in range(33, 0x250) if not chr(c).isspace()] + list("'st'll") * 9 + ["\u0301", "\u1100", "\u1161", "\u03a3", "\ufb01"]
+    words = ["".join(pick.choices(letters, k=pick.randrange(1, 12))) for _ in range(20_000)] + ["<|endoftext|>", "\u0130stanbul", "river", "A" * 300]
+    coder = encoding.encoder(TOKENIZER)
+    assert coder._symbols and coder._encode_words(words) == [e.ids for e in Tokenizer.from_file(TOKENIZER).encode_batch(words, add_special_tokens=False)]
+
+
 def test_looser_rules_find_all_their_passages(spark):
     item = [f"w{i}" for i in range(20)]
     rows = [(i, " ".join("changed" if k in places else w for k, w in enumerate(item))) for i, places in enumerate([(1, 4, 7, 10, 13, 16), (2, 5, 8, 11, 14, 17)])]
