@@ -4,11 +4,16 @@ Vocabularies that discard white space give a text the tokens of its words, one
 word after another. For these, a slice of texts is cut into words, each
 distinct word is encoded once, and the results are looked up. Other
 vocabularies get whole texts.
+
+Nearly all words are Latin letters only. The library's text rules turn these letter
+by letter into symbols of the vocabulary; with the letters' symbols at hand, such words
+go to its BPE model directly.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +25,28 @@ from farelane.llm.words import split_words
 # Words remembered by one Python worker; beyond it, it starts afresh.
 CACHED_WORDS = 1_000_000
 # A letter followed by one of these marks always ends a token.
-AFTER_LETTER = r"([A-Za-z])([,.!?;:])"
+AFTER_LETTER = r"(\p{L})([,.!?;:#$%&*])"
+# Letters of the Latin blocks of Unicode.
+LATIN = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+
+
+def letter_symbols(model) -> dict[int, str]:
+    """The vocabulary's symbols for each Latin letter, as a table for ``str.translate``.
+
+    Letters that the text rules split or drop are left out. Empty if words of
+    letters are not treated letter by letter.
+    """
+    if not model.normalizer or not model.pre_tokenizer:
+        return {}
+    table = {}
+    for letter in LATIN:
+        pieces = model.pre_tokenizer.pre_tokenize_str(model.normalizer.normalize_str(letter))
+        if len(pieces) == 1:
+            table[ord(letter)] = pieces[0][0]
+    letters = "".join(map(chr, table))
+    words = [letters[i : i + n] for n in (1, 2, 7, 30) for i in range(0, len(letters), n)]
+    whole = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
+    return table if whole == [[t.id for t in model.model.tokenize(w.translate(table))] for w in words] else {}
 
 
 class Encoder:
@@ -28,6 +54,7 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._symbols: dict[int, str] = {}
         if path.endswith(".model"):
             import sentencepiece
 
@@ -40,9 +67,11 @@ class Encoder:
             model.no_truncation()
             model.no_padding()
             self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+            self._symbols, self._tokenize = letter_symbols(model), model.model.tokenize
+            self._of_letters = re.compile(f"[{''.join(map(chr, self._symbols))}]+").fullmatch if self._symbols else None
         self._known: dict[str, int] = {}
         self._forget()
-        whole, parts = self._encode([" Ab,  c'll\n\td1. \r\n", "Ab", ",", "c'll", "d1", "."]), []
+        whole, parts = self._encode([" Ab,  c'll\n\td1. \r\n\u00e9&&& $x", "Ab", ",", "c'll", "d1", ".", "\u00e9", "&&&", "$x"]), []
         for part in whole[1:]:
             parts += part
         self.by_word = whole[0] == parts
@@ -51,6 +80,13 @@ class Encoder:
         self._known.clear()
         self._ids, self._used, self._ends = np.empty(1 << 16, np.uint16), 0, [0]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        if not self._symbols:
+            return self._encode(words)
+        coded = [[t.id for t in self._tokenize(w.translate(self._symbols))] if self._of_letters(w) else None for w in words]
+        others = iter(self._encode([w for w, c in zip(words, coded) if c is None]))
+        return [next(others) if c is None else c for c in coded]
+
     def _look_up(self, words: list[str]) -> np.ndarray:
         """Number of each word in the store of encoded words."""
         if len(self._known) + len(words) > CACHED_WORDS:
@@ -59,7 +95,7 @@ class Encoder:
         new = [w for w in words if w not in known]
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            coded = self._encode(part)
+            coded = self._encode_words(part)
             known.update(zip(part, range(len(self._ends) - 1, len(self._ends) - 1 + len(part))))
             flat = np.fromiter((i for ids in coded for i in ids), np.uint32)
             if len(flat) and flat.max() > np.iinfo(self._ids.dtype).max:

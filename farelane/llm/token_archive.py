@@ -36,33 +36,36 @@ def compress(tokens: np.ndarray, limit: int = WIDE) -> tuple[int, np.ndarray, np
     neighbouring pairs and replaces the most frequent ones from left to right.
     """
     first = int(tokens.max()) + 1 if len(tokens) else 0
-    symbols, rules, lengths = tokens.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.int64)
+    # A pair is one number, twice as wide as a symbol.
+    symbol, pair, bits = (np.uint16, np.uint32, 16) if limit <= NARROW else (np.uint32, np.uint64, 32)
+    symbols, rules, lengths = tokens.astype(symbol), np.empty((0, 2), np.uint32), np.empty(0, np.int64)
     for _ in range(ROUNDS):
         room = min(PAIRS, limit - first - len(rules))
         if room <= 0 or len(symbols) < 2:
             break
-        pairs, times = np.unique(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:], return_counts=True)
+        pairs, times = np.unique(symbols[:-1].astype(pair) << pair(bits) | symbols[1:], return_counts=True)
         often = np.flatnonzero(times >= LEAST)
         chosen = pairs[often[np.argsort(-times[often], kind="stable")[:room]]]
         if not len(chosen):
             break
-        left, right = (chosen >> np.uint64(32)).astype(np.int64), (chosen & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        left, right = (chosen >> pair(bits)).astype(np.int64), (chosen & pair((1 << bits) - 1)).astype(np.int64)
         # Numbers of the symbols that begin or end a chosen pair, and a table from both to the rule.
         size = first + len(rules)
-        begins, ends = np.zeros(size, np.uint16), np.zeros(size, np.uint16)
+        begins, ends = np.zeros(size, np.int64), np.zeros(size, np.int64)
         lefts, rights = np.unique(left), np.unique(right)
-        begins[lefts], ends[rights] = np.arange(1, len(lefts) + 1), np.arange(1, len(rights) + 1)
-        table = np.zeros((len(lefts) + 1, len(rights) + 1), np.uint16)
-        table[begins[left], ends[right]] = np.arange(1, len(chosen) + 1)
-        rule = table[begins[symbols[:-1]], ends[symbols[1:]]]
+        begins[lefts], ends[rights] = np.arange(1, len(lefts) + 1) * (len(rights) + 1), np.arange(1, len(rights) + 1)
+        table = np.zeros((len(lefts) + 1) * (len(rights) + 1), np.uint16)
+        table[begins[left] + ends[right]] = np.arange(1, len(chosen) + 1)
+        places = symbols.astype(np.int64)
+        rule = table[begins[places[:-1]] + ends[places[1:]]]
         at = np.flatnonzero(rule)
         start = np.concatenate([[True], np.diff(at) > 1])
         at = at[(at - at[start][np.cumsum(start) - 1]) % 2 == 0]  # overlapping pairs: every other one
         of = np.concatenate([np.ones(first, np.int64), lengths])
-        symbols[at] = rule[at].astype(np.uint32) + np.uint32(size - 1)
+        symbols[at] = rule[at] + np.int64(size - 1)
         symbols = np.delete(symbols, at + 1)
         rules, lengths = np.vstack([rules, np.column_stack([left, right]).astype(np.uint32)]), np.concatenate([lengths, of[left] + of[right]])
-    return first, rules, lengths, symbols
+    return first, rules, lengths, symbols.astype(np.uint32)
 
 
 def symbol_width(first: int, rules: np.ndarray) -> int:
