@@ -43,9 +43,11 @@ def compress(tokens: np.ndarray, limit: int = WIDE) -> tuple[int, np.ndarray, np
         room = min(PAIRS, limit - first - len(rules))
         if room <= 0 or len(symbols) < 2:
             break
-        pairs, times = np.unique(symbols[:-1].astype(pair) << pair(bits) | symbols[1:], return_counts=True)
+        pairs = np.sort(symbols[:-1].astype(pair) << pair(bits) | symbols[1:])
+        runs = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+        times = np.diff(runs)
         often = np.flatnonzero(times >= LEAST)
-        chosen = pairs[often[np.argsort(-times[often], kind="stable")[:room]]]
+        chosen = pairs[runs[often[np.argsort(-times[often], kind="stable")[:room]]]]
         if not len(chosen):
             break
         left, right = (chosen >> pair(bits)).astype(np.int64), (chosen & pair((1 << bits) - 1)).astype(np.int64)
@@ -98,19 +100,19 @@ def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 def decode(first: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:
     """Tokens ``start`` to ``end`` of a shard; only symbols that reach into the range are expanded."""
-    sizes = np.concatenate([np.ones(first, np.int64), lengths])[symbols]
-    ends = np.cumsum(sizes)
+    lengths = np.concatenate([np.ones(first, np.int64), lengths])
+    ends = np.cumsum(lengths[symbols])
     end = int(ends[-1]) if len(ends) and end is None else end or 0
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
     part = symbols[low:high]
     if not len(part) or end <= start:
         return np.empty(0, np.uint32)
-    used, which = np.unique(part, return_inverse=True)
     # Each distinct symbol is expanded once, then copied to its places.
-    of = np.concatenate([np.ones(first, np.int64), lengths])[used]
-    flat, offset = expand(first, rules, used), np.cumsum(of) - of
-    sizes = of[which]
-    at = np.repeat(offset[which] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    held = np.zeros(len(lengths), bool)
+    held[part] = True
+    used, offset = np.flatnonzero(held), np.cumsum(np.where(held, lengths, 0)) - lengths
+    flat, offset, sizes = expand(first, rules, used), offset[part], lengths[part]
+    at = np.repeat(offset - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
     before = int(ends[low] - sizes[0])
     return flat[at][start - before : end - before].astype(np.uint32)
 
