@@ -129,6 +129,12 @@ def minute_boundaries(start: Column | str, end: Column | str) -> Column:
     return (_minute_number(_col(end)) - _minute_number(_col(start))).cast("long")
 
 
+def wall_seconds(ts: Column | str) -> Column:
+    """Whole seconds of a wall-clock time since 1970-01-01 00:00:00 on the same clock."""
+    c = _col(ts)
+    return _minute_number(c) * 60 + F.second(c)
+
+
 def calendar_date(ts: Column | str) -> Column:
     """The calendar date of a wall-clock time."""
     return F.to_date(_col(ts))

@@ -29,11 +29,13 @@ from farelane.operators.quality import (
     check_relationships,
     check_unique,
 )
-from farelane.plans import analytics, audit, control, diagnostics, gold, layout, pipeline, quality, silver
+from farelane.plans import (
+    analytics, audit, control, diagnostics, fares, fleet, forecast, gold, layout, pipeline, quality, scan_report, silver)
 from farelane.schemas import SERVICES
 from farelane.session import run_folder
-from farelane.sources.sinks import export_csv
+from farelane.sources.sinks import export_csv, overwrite_table
 from farelane.sources.tables import Tables
+from farelane.sources.versions import save_version
 
 # Numeric passenger columns the imputation job fills.
 PASSENGER_NUMERIC = ("age", "fare", "parch", "pclass", "sibsp", "survived")
@@ -77,6 +79,13 @@ def fct_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _fact(Tables(spark, folder))
 
 
+def fact_state(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The trip fact with each kept copy's load stamp and run id, stored for later merges."""
+    t = Tables(spark, folder)
+    state = gold.fact_state(t.yellow_trips, t.green_trips, t.taxi_zones)
+    return save_version(state, _stored(spark, store, "fact_state"), csv=False).select(*gold.STATE_COLUMNS)
+
+
 def gold_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Write the gold tables and the quality report to ``store``; rows per gold table."""
     t = Tables(spark, folder)
@@ -173,6 +182,15 @@ def payment_mix_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.payment_mix_by_borough(_fact(t), gold.dim_zone(t.taxi_zones), gold.dim_payment_type(spark))
 
 
+def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.trips_in_progress(_fact(Tables(spark, folder)))
+
+
+def demand_forecast(spark: SparkSession, folder: str, cutoff: str = "2019-11-01 00:00:00") -> DataFrame:
+    t = Tables(spark, folder)
+    return forecast.demand_forecast(_fact(t), gold.dim_zone(t.taxi_zones), cutoff)
+
+
 # Audits and diagnostics -------------------------------------------------------
 
 def bronze_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +211,11 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.quality_audit(_silver(Tables(spark, folder)))
 
 
+def fare_parts_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fares.fare_parts_audit(t.yellow_trips, t.green_trips)
+
+
 def misfiled_trips(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return diagnostics.misfiled_trips(t.yellow_trips, t.green_trips)
@@ -355,6 +378,16 @@ def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(clustered).select(*CLUSTERED_COLUMNS)
 
 
+def layout_scan_report(spark: SparkSession, folder: str, lo: str = "2019-01-01 00:00:00", hi: str = "2020-01-01 00:00:00",
+                       zone_ids=(132, 161)) -> DataFrame:
+    """Rows and bytes that three queries read from the fact, clustered and unclustered; stored as a table."""
+    run = run_folder(spark, "layout_scan_report")
+    clustered = f"{run}/fct_trips"
+    plain = layout.publish_fact(_fact(Tables(spark, folder)), clustered)
+    overwrite_table(scan_report.layout_scan_report(spark, {"unclustered": plain, "clustered": clustered}, lo, hi, zone_ids), f"{run}/report")
+    return spark.read.parquet(f"{run}/report").orderBy("query", "layout")
+
+
 def trips_in_range(spark: SparkSession, folder: str, lo: str = "2019-01-01 00:00:00",
                    hi: str = "2020-01-01 00:00:00", zone_ids=None, published: str | None = None) -> DataFrame:
     """Range scan of the clustered fact on pickup time (and zones).

@@ -34,6 +34,9 @@ FACT_COLUMNS = (
     "tip_amount", "trip_minutes", "service_type", "year", "month",
 )
 
+# The fact with what decides between copies of a trip.
+STATE_COLUMNS = (*FACT_COLUMNS, "ingest_ts", "run_id")
+
 
 def dim_zone(taxi_zones: DataFrame) -> DataFrame:
     """Distinct ``(zone_id, borough, zone)`` keyed by the MD5 of the zone id.

@@ -14,12 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelane.session import run_folder
+
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Create the table if absent, else replace its whole content."""
     df.write.mode("overwrite").parquet(path)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared checkpoint folder and read back.
+
+    For results that several steps read: the work behind them is done once,
+    and the files outlast a lost executor.
+    """
+    path = run_folder(df.sparkSession, name)
+    overwrite_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
