@@ -112,6 +112,8 @@ def fact_candidates(
     taxi_zones: DataFrame,
     lo: str = SILVER_LO,
     hi: str = SILVER_HI,
+    payment_types=PAYMENT_TYPES,
+    rate_codes=RATE_CODES,
 ) -> DataFrame:
     """Every silver row shaped for the fact (grain on listed natural keys,
     ordering columns), before de-duplication. Zone names are not attached:
@@ -124,7 +126,7 @@ def fact_candidates(
         F.col("total_amount_clean").alias("total_amount"),
         "tip_amount", "passenger_count", "year", "month", "run_id", "ingest_ts",
     )
-    keyed = resolve_dimension_keys(core, taxi_zones)
+    keyed = resolve_dimension_keys(core, taxi_zones, payment_types, rate_codes)
     return keyed.select(*_GROUP_GRAIN, *FACT_ORDER)
 
 
@@ -147,10 +149,12 @@ def fact_state(
     taxi_zones: DataFrame,
     lo: str = SILVER_LO,
     hi: str = SILVER_HI,
+    payment_types=PAYMENT_TYPES,
+    rate_codes=RATE_CODES,
 ) -> DataFrame:
     """The fact with the winning copy's ``ingest_ts`` and ``run_id`` kept,
     which incremental merges need to decide later winners."""
-    return latest_per_grain(fact_candidates(yellow_trips, green_trips, taxi_zones, lo, hi))
+    return latest_per_grain(fact_candidates(yellow_trips, green_trips, taxi_zones, lo, hi, payment_types, rate_codes))
 
 
 def fct_trips(
@@ -159,9 +163,11 @@ def fct_trips(
     taxi_zones: DataFrame,
     lo: str = SILVER_LO,
     hi: str = SILVER_HI,
+    payment_types=PAYMENT_TYPES,
+    rate_codes=RATE_CODES,
 ) -> DataFrame:
     """The de-duplicated trip fact: cleaned distance and total, the raw tip."""
-    return publish_fact(fact_state(yellow_trips, green_trips, taxi_zones, lo, hi))
+    return publish_fact(fact_state(yellow_trips, green_trips, taxi_zones, lo, hi, payment_types, rate_codes))
 
 
 def publish_fact(state: DataFrame) -> DataFrame:

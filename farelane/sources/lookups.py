@@ -7,6 +7,7 @@ the same lists.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,20 @@ def ratecode_lookup(spark: SparkSession, entries=RATE_CODES) -> DataFrame:
     return spark.createDataFrame(list(entries), "ratecode_id int, description string")
 
 
-def read_seed_lookup(spark: SparkSession, path: str, code_column: str) -> DataFrame:
-    """A code list kept as CSV (``code,description``) to override a fixed one."""
-    return spark.read.csv(
-        path, header=True, schema=f"{code_column} int, description string"
-    )
+def read_code_list(spark: SparkSession, path: str, code_column: str) -> list[tuple[int, str]]:
+    """``(code, description)`` of a code list kept as CSV with a header.
+
+    Rows without a readable code are left out; of rows that share a code the last in
+    alphabetical order counts. A file that does not exist is an empty list.
+    """
+    try:
+        rows = spark.read.csv(path, header=True, schema=f"{code_column} int, description string", escape='"')
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    listed = rows.where(F.col(code_column).isNotNull()).groupBy(code_column).agg(F.max("description"))
+    return sorted(tuple(r) for r in listed.collect())  # one row per code
 
 
 def decode(code: Column | str, entries) -> Column:
