@@ -120,7 +120,7 @@ def tips_by_borough(fact: DataFrame, dim_zone: DataFrame,
         F.sum("total_amount").alias("revenue_gross_usd"),
         F.sum(F.coalesce(F.col("tip_amount"), F.lit(0.0))).alias("tips_usd"),
     )
-    pct = safe_ratio(F.nullif(F.col("tips_usd"), F.lit(0.0)), "revenue_gross_usd") * 100
+    pct = safe_ratio(F.nullif(F.col("tips_usd"), F.lit(0.0)) * 100, "revenue_gross_usd")  # in this order, exact halves stay exact
     out = agg.select(
         "borough", "year", "month", "revenue_gross_usd", "tips_usd",
         (F.col("revenue_gross_usd") - F.col("tips_usd")).alias("revenue_net_ex_tip_usd"),
@@ -138,7 +138,7 @@ def speed_by_band(fact: DataFrame, dim_zone: DataFrame,
     band = F.when(F.hour("pickup_datetime").between(DAY_FIRST_HOUR, DAY_LAST_HOUR), "day").otherwise("night")
     agg = rows.groupBy("borough", band.alias("band")).agg(
         F.sum("trip_distance").alias("miles"), F.sum("trip_minutes").alias("minutes"))
-    out = agg.select("borough", "band", round_half_away(safe_ratio("miles", "minutes") * 60, 2).alias("avg_mph"))
+    out = agg.select("borough", "band", round_half_away(safe_ratio(F.col("miles") * 60, "minutes"), 2).alias("avg_mph"))
     return out.orderBy(F.col("borough").asc_nulls_last(), "band")
 
 
@@ -258,7 +258,7 @@ def tip_rate_by_payment(fact: DataFrame, dim_payment_type: DataFrame) -> DataFra
         F.sum(F.coalesce(F.col("tip_amount"), F.lit(0.0))).alias("tips_usd"),
         F.sum("total_amount").alias("revenue_usd"),
     )
-    pct = safe_ratio(F.nullif(F.col("tips_usd"), F.lit(0.0)), "revenue_usd") * 100
+    pct = safe_ratio(F.nullif(F.col("tips_usd"), F.lit(0.0)) * 100, "revenue_usd")
     return agg.select("year", "description", "trips", "tips_usd", "revenue_usd",
                       round_half_away(pct, 2).alias("tip_pct")).orderBy(
         "year", F.col("description").asc_nulls_last())

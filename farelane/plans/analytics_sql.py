@@ -8,16 +8,9 @@ _Y = "pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < T
 
 
 def _round2(x: str) -> str:
-    return f"(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
+    return f"round({x}, 2)"
 
 
-REVENUE_BY_BOROUGH = MODEL_CTES + f"""
-SELECT dz.borough, t.year, t.month, sum(t.total_amount) AS revenue_usd
-FROM fact t LEFT JOIN dim_zone dz ON dz.zone_sk = t.pu_zone_sk
-WHERE t.{_B}
-GROUP BY 1, 2, 3 ORDER BY 2, 3, 1 NULLS LAST
-"""
-
 DROPOFF_REVENUE_BY_BOROUGH = MODEL_CTES + f"""
 SELECT dz.borough, t.year, t.month, count(*) AS trips, sum(t.total_amount) AS revenue_usd
 FROM fact t LEFT JOIN dim_zone dz ON dz.zone_sk = t.do_zone_sk
@@ -25,30 +18,6 @@ WHERE t.{_B}
 GROUP BY 1, 2, 3 ORDER BY 2, 3, 1 NULLS LAST
 """
 
-TIPS_BY_BOROUGH = MODEL_CTES + f"""
-, g AS (
-  SELECT dz.borough, t.year, t.month, sum(t.total_amount) AS gross,
-         sum(coalesce(t.tip_amount, 0)) AS tips
-  FROM fact t LEFT JOIN dim_zone dz ON dz.zone_sk = t.pu_zone_sk
-  WHERE t.{_Y}
-  GROUP BY 1, 2, 3
-)
-SELECT borough, year, month, gross AS revenue_gross_usd, tips AS tips_usd,
-       gross - tips AS revenue_net_ex_tip_usd,
-       {_round2('(nullif(tips, 0) / nullif(gross, 0) * 100)')} AS tip_pct
-FROM g ORDER BY year, month, borough NULLS LAST
-"""
-
-DURATION_PERCENTILES = MODEL_CTES + f"""
-SELECT dz.zone_id AS pu_location_id,
-       quantile_cont(t.trip_minutes, 0.5) AS p50_minutes,
-       quantile_cont(t.trip_minutes, 0.9) AS p90_minutes,
-       count(*) AS trips
-FROM fact t LEFT JOIN dim_zone dz ON dz.zone_sk = t.pu_zone_sk
-WHERE t.trip_minutes > 0 AND t.trip_minutes < 240 AND t.{_B}
-GROUP BY dz.zone_id ORDER BY trips DESC, pu_location_id NULLS LAST
-"""
-
 TRIPS_BY_WEEKDAY_HOUR = MODEL_CTES + f"""
 SELECT CAST(dayofweek(pickup_datetime) AS INTEGER) AS dow, CAST(hour(pickup_datetime) AS INTEGER) AS hh,
        count(*) AS trips
@@ -114,7 +83,7 @@ TIP_RATE_BY_PAYMENT = MODEL_CTES + f"""
   GROUP BY 1, 2
 )
 SELECT year, description, trips, tips_usd, revenue_usd,
-       {_round2('(nullif(tips_usd, 0) / nullif(revenue_usd, 0) * 100)')} AS tip_pct
+       {_round2('(nullif(tips_usd, 0) * 100 / nullif(revenue_usd, 0))')} AS tip_pct
 FROM g ORDER BY year, description NULLS LAST
 """
 

@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Folders made by this process.
+_made: set[str] = set()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
@@ -37,12 +41,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     path = os.path.join(root, "farelane", job, uuid.uuid4().hex)
+    _made.add(path)
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
 
 
-def enable_checkpointing(spark: SparkSession) -> None:
-    """Point the context's RDD checkpoint folder at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table below a folder that ``run_folder`` made in this process."""
+    if not any(path.startswith(f"{folder}/") for folder in _made):
+        raise ValueError(f"{path} is not an intermediate table of this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)

@@ -2,6 +2,7 @@
 session time zone."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.plans import analytics, gold, silver
 from tests.compare import assert_same_rows, rows_of_spark
@@ -22,7 +23,6 @@ def test_silver_and_fact_counts(edge):
 
 
 def test_latest_load_wins_and_minutes_count_boundaries(edge):
-    from pyspark.sql import functions as F
     row = edge["fact"].where((F.col("service_type") == "yellow") & (F.col("vendor_id") == 1)
                              & (F.col("total_amount") == 10.0)).collect()
     assert len(row) == 1
@@ -32,7 +32,6 @@ def test_latest_load_wins_and_minutes_count_boundaries(edge):
 
 
 def test_cleaning(edge):
-    from pyspark.sql import functions as F
     r4 = edge["fact"].where(F.col("total_amount") == -50.0).collect()[0]
     assert r4["trip_distance"] is None and r4["tip_amount"] == -1.0
     r5 = edge["fact"].where(F.col("trip_distance") == 2.0).collect()[0]
@@ -55,6 +54,16 @@ def test_tips_by_borough(edge):
                            (None, 12, 12.0, 1.0, 8.33)])
 
 
+def test_exact_halves_are_rounded_away_from_zero(spark):
+    """Tips of 23 on 160 are 14.375 %."""
+    fact = spark.createDataFrame([("2019-05-01", 2019, 5, "k", "k", total, tip) for total, tip in ((160.0, 23.0), (-160.0, 0.0), (160.0, 0.0))],
+                                 "day string, year int, month int, pu_zone_sk string, payment_type_sk string, total_amount double, tip_amount double")
+    fact = fact.withColumn("pickup_datetime", F.col("day").cast("timestamp_ntz"))
+    zones = spark.createDataFrame([("k", 1, "AMERICA", "x")], "zone_sk string, zone_id int, borough string, zone string")
+    assert analytics.tips_by_borough(fact, zones).first()["tip_pct"] == 14.38
+    assert analytics.tip_rate_by_payment(fact.withColumn("tip_amount", -F.col("tip_amount")), gold.dim_payment_type(spark)).first()["tip_pct"] == -14.38
+
+
 def test_speed_by_band(edge):
     got = rows_of_spark(analytics.speed_by_band(edge["fact"], edge["dim"]))
     assert_same_rows(got, [("AMERICA", "day", 60.0), ("AMERICA", "night", 15.0), ("ASIA", "day", 12.0),

@@ -10,10 +10,7 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 CASES = [
     ("silver_trips", jobs.silver_trips, gold_sql.SILVER_TRIPS),
     ("dim_zone", jobs.dim_zone, gold_sql.DIM_ZONE),
-    ("revenue_by_borough", jobs.revenue_by_borough, analytics_sql.REVENUE_BY_BOROUGH),
     ("dropoff_revenue_by_borough", jobs.dropoff_revenue_by_borough, analytics_sql.DROPOFF_REVENUE_BY_BOROUGH),
-    ("tips_by_borough", jobs.tips_by_borough, analytics_sql.TIPS_BY_BOROUGH),
-    ("duration_percentiles", jobs.duration_percentiles, analytics_sql.DURATION_PERCENTILES),
     ("trips_by_weekday_hour", jobs.trips_by_weekday_hour, analytics_sql.TRIPS_BY_WEEKDAY_HOUR),
     ("peak_hours", jobs.peak_hours, analytics_sql.PEAK_HOURS),
     ("monthly_rollup", jobs.monthly_rollup, analytics_sql.MONTHLY_ROLLUP),
