@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from farelane.llm.words import split_words
 
 # Words remembered by one Python worker; beyond it, it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 # A letter followed by one of these marks always ends a token.
 AFTER_LETTER = r"(\p{L})([,.!?;:#$%&*])"
 # Letters of the Latin blocks of Unicode.
@@ -55,6 +56,7 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._symbols: dict[int, str] = {}
+        self._special: list[str] = []
         if path.endswith(".model"):
             import sentencepiece
 
@@ -67,6 +69,7 @@ class Encoder:
             model.no_truncation()
             model.no_padding()
             self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+            self._special = [t.content for t in model.get_added_tokens_decoder().values()]
             self._symbols, self._tokenize = letter_symbols(model), model.model.tokenize
             self._of_letters = re.compile(f"[{''.join(map(chr, self._symbols))}]+").fullmatch if self._symbols else None
         self._known: dict[str, int] = {}
@@ -75,10 +78,13 @@ class Encoder:
         for part in whole[1:]:
             parts += part
         self.by_word = whole[0] == parts
+        # Whether "Word" and "word" have the same tokens.
+        self._ignores_case = bool(self._symbols) and all(self._symbols.get(c) == self._symbols.get(c + 32) for c in range(ord("A"), ord("Z") + 1))
 
     def _forget(self) -> None:
         self._known.clear()
-        self._ids, self._used, self._ends = np.empty(1 << 16, np.uint16), 0, [0]
+        # Tokens of all words one after another, and where each word's tokens end.
+        self._ids, self._used, self._ends = np.empty(1 << 16, np.uint16), 0, np.zeros(1, np.int64)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         if not self._symbols:
@@ -89,31 +95,38 @@ class Encoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """Number of each word in the store of encoded words."""
-        if len(self._known) + len(words) > CACHED_WORDS:
+        number = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(number < 0)
+        if self._known and len(self._known) + len(missing) > CACHED_WORDS:
             self._forget()
-        known = self._known
-        new = [w for w in words if w not in known]
+            number, missing = np.empty(len(words), np.int64), np.arange(len(words))
+        number[missing] = np.arange(len(missing)) + len(self._known)
+        new, sizes = [words[i] for i in missing.tolist()], []
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
         for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            coded = self._encode_words(part)
-            known.update(zip(part, range(len(self._ends) - 1, len(self._ends) - 1 + len(part))))
-            flat = np.fromiter((i for ids in coded for i in ids), np.uint32)
+            coded = self._encode_words(new[start : start + 20_000])
+            sizes += map(len, coded)
+            flat = np.fromiter(chain.from_iterable(coded), np.uint32)
             if len(flat) and flat.max() > np.iinfo(self._ids.dtype).max:
                 self._ids = self._ids.astype(np.uint32)
             while self._used + len(flat) > len(self._ids):
                 self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
             self._ids[self._used : self._used + len(flat)] = flat
-            self._ends += (np.cumsum([len(ids) for ids in coded]) + self._used).tolist()
             self._used += len(flat)
-        return np.fromiter((known[w] for w in words), np.int64, len(words))
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+        return number
 
     def _places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word starts of each text, then each word's place and length in the store."""
         spaced = pc.replace_substring_regex(pc.fill_null(texts, ""), AFTER_LETTER, r"\1 \2")
+        if self._ignores_case:
+            lower = pc.ascii_lower(spaced)
+            # Strings that stand for special tokens keep their meaning, and others do not take it on.
+            if not any(pc.any(pc.match_substring(lower, s)).as_py() for s in self._special):
+                spaced = lower
         starts, words = split_words(spaced)
         coded = words.dictionary_encode()
-        number = self._look_up(coded.dictionary.to_pylist())
-        ends = np.asarray(self._ends)
+        number, ends = self._look_up(coded.dictionary.to_pylist()), self._ends
         which = coded.indices.to_numpy()
         return starts, ends[number][which], (ends[number + 1] - ends[number])[which]
 
