@@ -1,11 +1,10 @@
 """Median imputation of numeric columns.
 
-The exact mode finds each column's upper median ``sorted[floor(n / 2)]``
-from a histogram of distinct values: rows are combined into (column, value)
-counts on the map side, so memory follows the number of distinct values,
-never the number of rows. The approximate mode uses a quantile sketch with a
-bounded rank error for columns with unbounded distinct values. Only the
-fill values (one scalar per column) reach the driver.
+The exact mode finds each column's upper median ``sorted[floor(n / 2)]`` in two
+passes: a quantile sketch brackets it, then values below the bracket are counted
+and only the distinct values inside, about a thousandth of a column, are put in
+order. The approximate mode is one sketch with a bounded rank error. Only counts,
+brackets and fill values (a few numbers per column) reach the driver.
 """
 
 from __future__ import annotations
@@ -16,22 +15,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in columns])
-    return df.select(F.explode(pairs).alias("p")).select("p.name", "p.v").where(F.col("v").isNotNull())
+# The sketch's greatest rank error is 1 / accuracy; brackets reach further to both sides.
+SKETCH_ACCURACY, MARGIN = 10_000, 0.0005
 
 
 def upper_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact upper median of each column's non-NULL values (None if none)."""
-    hist = _long_values(df, columns).groupBy("name", "v").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy("name").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select("name", "v", "k", F.sum("k").over(w).alias("cum"),
-                      F.sum("k").over(Window.partitionBy("name")).alias("n"))
-    target = F.floor(F.col("n") / 2)
-    picked = cum.where((F.col("cum") - F.col("k") <= target) & (target < F.col("cum")))
-    found = {r["name"]: r["v"] for r in picked.select("name", "v").collect()}
-    return {c: found.get(c) for c in columns}
+    """Exact upper median of each column's non-NULL values (None if none); NaN is above all numbers."""
+    values = {c: F.col(c).cast("double") for c in columns}
+    ends = df.agg(*[F.percentile_approx(v, [0.5 - MARGIN, 0.5 + MARGIN], SKETCH_ACCURACY).alias(c) for c, v in values.items()]).first().asDict()
+    parts = []
+    for c, v in values.items():
+        if ends[c]:
+            low, high = (F.lit(e) for e in ends[c])
+            # All values below the bracket are counted as one.
+            parts.append(F.struct(F.lit(c).alias("name"), (v < low).alias("below"), F.when(v.between(low, high), v).alias("v"), v.isNotNull().alias("filled")))
+    if not parts:
+        return dict.fromkeys(columns)
+    counts = df.select(F.explode(F.array(*parts)).alias("p")).select("p.*").where("filled").groupBy("name", "below", "v").agg(F.count(F.lit(1)).alias("k"))
+    order = Window.partitionBy("name").orderBy(F.desc("below"), F.col("v").asc_nulls_last())
+    placed = counts.select("name", "v", "k", F.sum("k").over(order).alias("through"), F.sum("k").over(Window.partitionBy("name")).alias("n"))
+    middle = F.floor(F.col("n") / 2)
+    found = placed.where((F.col("through") - F.col("k") <= middle) & (middle < F.col("through"))).select("name", "v").collect()
+    return dict.fromkeys(columns) | {r["name"]: r["v"] for r in found}
 
 
 def approx_upper_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> dict[str, float | None]:

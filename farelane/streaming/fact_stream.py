@@ -1,43 +1,74 @@
 """Maintain the de-duplicated trip fact from bronze rows read as a stream.
 
-The stream groups fact candidates by grain and keeps the greatest ordering
-tuple per grain (the same order a full rebuild uses) in the state store, in
-update mode and without a watermark, so no row is ever dropped as late: a
-trip shipped again in a later month's file, or reloaded by a later run,
-simply replaces the stored winner. Each micro-batch appends the grains it
-changed to a change log under its batch id; replaying a batch after a
-failure rewrites the same batch folder, so nothing is counted twice. The
-fact is the latest change per grain.
+The stream keeps no state. Each micro-batch is reduced to its best copy of every
+trip (by the order a full rebuild uses) and written to a change log under its batch
+id; replaying a batch after a failure rewrites the same folder, so nothing is
+counted twice. The fact is the best copy over the whole log, so no row is ever late: a
+trip shipped again in a later month's file, or reloaded by a later run, simply wins.
+
+From time to time the log is compacted into one table with a row per trip, and
+later readers start from there.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.operators.dedup import keep_latest
 from farelane.plans.gold import FACT_ORDER, _GROUP_GRAIN, fact_candidates, latest_per_grain, publish_fact
+from farelane.sources.sinks import overwrite_table
 
+# Batches written between two compactions.
+COMPACT_EVERY = 20
 
-def start_fact_stream(yellow_stream: DataFrame, green_stream: DataFrame, taxi_zones: DataFrame,
-                      changes: str, checkpoint: str) -> StreamingQuery:
-    """Start the stream; ``changes`` receives one folder per micro-batch."""
-    cand = fact_candidates(yellow_stream, green_stream, taxi_zones)
-    best = cand.groupBy(*_GROUP_GRAIN).agg(F.max(F.struct(*FACT_ORDER)).alias("__best"))
-    rows = best.select(*_GROUP_GRAIN, *[F.col(f"__best.{c}").alias(c) for c in FACT_ORDER])
 
+def best_copies(rows: DataFrame) -> DataFrame:
+    """One row per trip: the copy with the greatest ordering tuple."""
+    return keep_latest(rows, list(_GROUP_GRAIN), list(FACT_ORDER), [])
+
+
+def start_fact_stream(yellow_stream: DataFrame, green_stream: DataFrame, taxi_zones: DataFrame,
+                      changes: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Start the stream; ``changes`` receives the log of batches and its compacted versions."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+        overwrite_table(best_copies(batch), f"{changes}/log/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, changes, batch_id)
 
-    return (rows.writeStream.outputMode("update").foreachBatch(append)
+    return (fact_candidates(yellow_stream, green_stream, taxi_zones).writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _folders(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """A table whose folders are numbered by ``key``, or None before the first."""
+    try:
+        return spark.read.option("basePath", path).parquet(f"{path}/{key}=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def changed_rows(spark: SparkSession, changes: str, up_to: int | None = None) -> DataFrame:
+    """The newest compacted table and the batches after it, up to batch ``up_to``."""
+    log, base, done = _folders(spark, f"{changes}/log", "batch"), _folders(spark, f"{changes}/compacted", "through"), -1
+    if base is not None:
+        # Only tables before ``up_to``: a replayed compaction must not read what it rewrites.
+        base = base if up_to is None else base.where(F.col("through") < up_to)
+        done = base.agg(F.max("through")).first()[0]
+        done = -1 if done is None else done
+    rows = log.where((F.col("batch") > done) & (F.lit(True) if up_to is None else F.col("batch") <= up_to)).drop("batch")
+    return rows if done < 0 else rows.unionByName(base.where(F.col("through") == done).drop("through"))
+
+
+def compact(spark: SparkSession, changes: str, batch_id: int) -> None:
+    """Write one row per trip for all batches through ``batch_id``."""
+    overwrite_table(best_copies(changed_rows(spark, changes, batch_id)), f"{changes}/compacted/through={batch_id}")
+
+
 def fact_from_changes(spark: SparkSession, changes: str) -> DataFrame:
-    """The fact: per grain, the change with the greatest ordering tuple."""
-    log = spark.read.parquet(changes)
-    latest = keep_latest(log.drop("batch"), list(_GROUP_GRAIN), list(FACT_ORDER), [])
-    return publish_fact(latest_per_grain(latest))
+    """The fact: per trip, the best copy in the log."""
+    return publish_fact(latest_per_grain(changed_rows(spark, changes)))

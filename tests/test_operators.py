@@ -1,7 +1,11 @@
 
 
+import random
+
+import pytest
+
 from farelane.operators.availability import classify_availability, partition_grid
-from farelane.operators.impute import impute_median
+from farelane.operators.impute import impute_median, upper_medians
 from farelane.operators.merge import new_keys, replace_keys, upsert_coalesce, upsert_latest
 from farelane.operators.quality import check_accepted_values
 from farelane.plans import gold
@@ -60,3 +64,16 @@ def test_accepted_values_on_code_dimensions(spark):
 def test_partition_grid(spark):
     assert partition_grid(spark).count() == 264
     assert partition_grid(spark, ["Yellow "], pairs=[(2019, 1)]).collect()[0]["service_type"] == "yellow"
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 3000])
+def test_exact_medians(spark, n):
+    pick = random.Random(n)
+    columns = {"skewed": [pick.choice([0.0, 0.0, 1.5, pick.random()]) for _ in range(n)], "spread": [pick.gauss(0, 1e9) for _ in range(n)],
+               "gaps": [pick.choice([None, -3.0, 8.0]) for _ in range(n)], "one": [None] * (n - 1) + [4.0], "none": [None] * n,
+               "odd": [pick.choice([float("nan"), float("-inf"), 2.0]) for _ in range(n)]}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    got = upper_medians(df, list(columns))
+    for c, values in columns.items():
+        held = sorted((v for v in values if v is not None), key=lambda v: (v != v, v))
+        assert str(got[c]) == str(held[len(held) // 2] if held else None), c
