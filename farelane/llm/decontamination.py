@@ -24,6 +24,8 @@ from farelane.llm.words import PUNCTUATION, byte_slices, owners, split_words
 from farelane.operators.joins import broadcast_if_bounded
 
 MIN_OVERLAP, MIN_EQUAL = 13, 0.8
+# Bytes of texts searched at a time.
+SLICE_BYTES = 8 << 20
 # Words that an item needs to be searched.
 MIN_WORDS = 8
 # Masks by the words of a passage; 1 reads a word, 0 ignores it. Wherever a fifth of the words is replaced,
@@ -83,7 +85,7 @@ def _seeds(rows: DataFrame, masks: dict[str, set[int]], table: np.ndarray | None
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("at", T.LongType()), T.StructField("seed", T.LongType())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches, "text"):
+        for part in byte_slices(batches, "text", SLICE_BYTES):
             starts, words = normal_words(part.column("text"))
             hashed, owner, length = word_hashes(words), owners(starts), np.minimum(np.diff(starts), LONG)
             for mask in masks:
