@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from farelane.llm.words import split_words
 
 # Words remembered by one Python worker; beyond it, it starts afresh.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 # A letter followed by one of these marks always ends a token.
 AFTER_LETTER = r"(\p{L})([,.!?;:#$%&*])"
 # Letters of the Latin blocks of Unicode.

@@ -24,6 +24,8 @@ from farelane.llm.staging import staged
 from farelane.llm.words import byte_slices, owners, split_words, sums
 from farelane.operators.joins import broadcast_if_bounded
 
+# Bytes of texts measured at a time.
+SLICE_BYTES = 8 << 20
 # Labelled rows used to fit the classifier.
 TRAINING_ROWS = 20_000
 # Evidence beyond these log-odds counts as these; keeps one feature from deciding alone.
@@ -89,7 +91,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(F.broadcast(sample), "id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches, "text"):
+        for part in byte_slices(batches, "text", SLICE_BYTES):
             found = text_features(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("good"), pa.array(list(found), pa.list_(pa.float64()))], ["good", "x"])
 
@@ -115,7 +117,7 @@ def add_evidence(documents: DataFrame, model: QualityModel, text_column: str, ke
     schema = T.StructType([*(rows.schema[c] for c in keep), T.StructField("__evidence", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches, "__text"):
+        for part in byte_slices(batches, "__text", SLICE_BYTES):
             found = model.evidence(text_features(part.column("__text")))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(found)], schema.names)
 

@@ -152,6 +152,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, i
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), None, pa.list_(pa.int32()), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([v], k) if k else ids_list for v, k in zip(values, kinds)], list(fields))
             start += len(tokens)
+        pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
     rows.select("id", "text").mapInArrow(pack, T.StructType([T.StructField(n, k) for n, k in fields.items()])).write.parquet(path)
 
