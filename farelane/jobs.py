@@ -30,7 +30,7 @@ from farelane.operators.quality import (
     check_unique,
 )
 from farelane.plans import (
-    analytics, audit, control, diagnostics, fares, fleet, forecast, gold, layout, pipeline, quality, scan_report, silver)
+    analytics, audit, control, diagnostics, drift, fares, fleet, forecast, gold, layout, pipeline, quality, reloads, scan_report, silver)
 from farelane.schemas import SERVICES
 from farelane.session import run_folder
 from farelane.sources.sinks import export_csv, overwrite_table
@@ -226,6 +226,16 @@ def duplicate_loads(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.duplicate_loads(t.yellow_trips, t.green_trips)
 
 
+def reload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reloads.reload_changes(t.yellow_trips, t.green_trips)
+
+
+def value_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return drift.value_drift_by_month(t.yellow_trips, t.green_trips)
+
+
 def column_presence_by_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return diagnostics.column_presence_by_month(t.yellow_trips, t.green_trips)
