@@ -16,7 +16,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelane.functions.timestamps import ntz_literal
 from farelane.operators.availability import DEFAULT_YEARS, partition_grid
 from farelane.operators.impute import impute_median
 from farelane.operators.quality import (
@@ -30,7 +32,7 @@ from farelane.operators.quality import (
     check_unique,
 )
 from farelane.plans import (
-    analytics, audit, control, diagnostics, drift, fares, fleet, forecast, gold, layout, pipeline, quality, reloads, scan_report, silver)
+    analytics, audit, control, diagnostics, drift, estimate, fares, fleet, forecast, gold, layout, pipeline, quality, reloads, scan_report, silver)
 from farelane.schemas import SERVICES
 from farelane.session import run_folder
 from farelane.sources.sinks import export_csv, overwrite_table
@@ -191,6 +193,14 @@ def demand_forecast(spark: SparkSession, folder: str, cutoff: str = "2019-11-01
     return forecast.demand_forecast(_fact(t), gold.dim_zone(t.taxi_zones), cutoff)
 
 
+def fare_estimate(spark: SparkSession, folder: str, cutoff: str = "2024-01-01 00:00:00", store: str | None = None) -> DataFrame:
+    """Trips from ``cutoff`` on with their expected total; the model learned from earlier ones is stored as ``fare_model``."""
+    path, fact = _stored(spark, store, "fare_model"), _fact(Tables(spark, folder))
+    overwrite_table(estimate.fit_fares(fact, cutoff), path)
+    asked = fact.where(F.col("pickup_datetime") >= ntz_literal(cutoff)).select(*estimate.QUOTE_COLUMNS)
+    return estimate.quote_fares(asked, spark.read.parquet(path))
+
+
 # Audits and diagnostics -------------------------------------------------------
 
 def bronze_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +318,6 @@ def check_unique_default(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values_declared(spark: SparkSession, folder: str) -> DataFrame:
     """The three declared accepted-value checks, one row per failing value."""
-    from pyspark.sql import functions as F
     t = Tables(spark, folder)
     parts = [
         ("fct_trips", "service_type", _fact(t), quality.ACCEPTED_SERVICES),

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from farelane import jobs
-from farelane.plans import fares, fleet, forecast
+from farelane.plans import estimate, fares, fleet, forecast
 from tests.edge_trips import bronze_tables
 
 
@@ -95,3 +95,27 @@ def test_clustered_layout_reads_less(spark, sf001):
         assert clustered["matching_rows"] <= clustered["rows_read"] < clustered["table_rows"] / 2 < plain["rows_read"] <= plain["table_rows"]
     assert rows["date_range", "clustered"]["bytes_read"] < rows["date_range", "unclustered"]["bytes_read"] / 2
     assert rows["monthly", "clustered"]["bytes_read"] < rows["date_range", "clustered"]["bytes_read"]  # three columns instead of all
+
+
+def test_fare_estimate_beats_one_price_for_all(spark):
+    pick, cutoff = random.Random(3), dt.datetime(2020, 1, 1)
+    schema = "service_type string, pickup_datetime timestamp_ntz, pu_zone_sk string, do_zone_sk string, passenger_count int, trip_distance double, total_amount double"
+
+    def trip(days, miles, **other):
+        fare = 52.0 if other.get("pu_zone_sk") == "airport" else 4 + 3 * miles
+        row = {"service_type": "yellow", "pu_zone_sk": "a", "do_zone_sk": "b", "passenger_count": 1} | other
+        return (row["service_type"], cutoff + dt.timedelta(days=days), row["pu_zone_sk"], row["do_zone_sk"], row["passenger_count"], miles, row.get("total", fare + pick.random()))
+
+    past = [trip(-pick.randrange(1, 300), pick.choice([1.1, 3.1, 8.2])) for _ in range(900)] + [trip(-pick.randrange(1, 300), 8.2, pu_zone_sk="airport") for _ in range(100)]
+    past += [trip(-5, 3.1, total=None), trip(-5, 3.1, total=float("nan"))]
+    asked = [
+        trip(1, 1.1), trip(1, 8.2), trip(1, 8.2, pu_zone_sk="airport"), trip(1, 1e300, do_zone_sk="unseen"), trip(1, float("nan"))]
+    unknown = (None, cutoff, None, None, None, None, None)
+    model = estimate.fit_fares(spark.createDataFrame(past + asked, schema), str(cutoff))
+    got = [r["estimate"] for r in estimate.quote_fares(spark.createDataFrame([*asked, unknown], schema).coalesce(1), model).collect()]
+    assert got[:3] == [pytest.approx(7.8, abs=0.5), pytest.approx(29.1, abs=0.5), pytest.approx(52.5, abs=0.5)]
+    assert all(4 < e < 60 for e in got)
+    only_past = estimate.fit_fares(spark.createDataFrame(past, schema), str(cutoff))
+    assert sorted(map(str, only_past.collect())) == sorted(map(str, model.collect()))
+    empty = estimate.fit_fares(spark.createDataFrame([], schema), str(cutoff))
+    assert [r["estimate"] for r in estimate.quote_fares(spark.createDataFrame([unknown], schema), empty).collect()] == [None]
