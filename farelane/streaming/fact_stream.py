@@ -6,8 +6,9 @@ id; replaying a batch after a failure rewrites the same folder, so nothing is
 counted twice. The fact is the best copy over the whole log, so no row is ever late: a
 trip shipped again in a later month's file, or reloaded by a later run, simply wins.
 
-From time to time the log is compacted into one table with a row per trip, and
-later readers start from there.
+The log is compacted into one table with a row per trip each time it has doubled, and
+later readers start from there. So all compactions together cost about as much as reading
+the log twice, however long the stream runs.
 """
 
 from __future__ import annotations
@@ -21,10 +22,16 @@ from farelane.operators.dedup import keep_latest
 from farelane.plans.gold import FACT_ORDER, _GROUP_GRAIN, fact_candidates, latest_per_grain, publish_fact
 from farelane.sources.sinks import overwrite_table
 
-# Batches written between two compactions.
+# Batches before the first compaction; each later one waits for twice as many.
 COMPACT_EVERY = 20
 
 
+def compaction_due(batches: int, first: int) -> bool:
+    """True after ``first`` batches, twice as many, four times as many and so on."""
+    times, rest = divmod(batches, first)
+    return rest == 0 and times > 0 and times & (times - 1) == 0
+
+
 def best_copies(rows: DataFrame) -> DataFrame:
     """One row per trip: the copy with the greatest ordering tuple."""
     return keep_latest(rows, list(_GROUP_GRAIN), list(FACT_ORDER), [])
@@ -32,10 +39,11 @@ def best_copies(rows: DataFrame) -> DataFrame:
 
 def start_fact_stream(yellow_stream: DataFrame, green_stream: DataFrame, taxi_zones: DataFrame,
                       changes: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Start the stream; ``changes`` receives the log of batches and its compacted versions."""
+    """Start the stream; ``changes`` receives the log of batches and its compacted versions,
+    the first after ``compact_every`` batches."""
     def append(batch: DataFrame, batch_id: int) -> None:
         overwrite_table(best_copies(batch), f"{changes}/log/batch={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
+        if compaction_due(batch_id + 1, compact_every):
             compact(batch.sparkSession, changes, batch_id)
 
     return (fact_candidates(yellow_stream, green_stream, taxi_zones).writeStream.foreachBatch(append)

@@ -25,3 +25,7 @@ def test_streamed_fact_equals_rebuild_through_compaction_and_replay(spark, tmp_p
     assert again.exceptAll(expected).count() == expected.exceptAll(again).count() == 0
     # Once compacted, older batches are not read.
     assert not [f for f in fact_stream.changed_rows(spark, changes).where("true")._jdf.queryExecution().executedPlan().toString().split("\n") if "batch=0" in f]
+
+
+def test_compactions_wait_for_the_log_to_double():
+    assert [n for n in range(1, 200) if fact_stream.compaction_due(n, 20)] == [20, 40, 80, 160]
