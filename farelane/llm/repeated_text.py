@@ -33,7 +33,8 @@ from farelane.llm.words import byte_slices
 from farelane.operators.joins import broadcast_if_bounded
 
 LENGTH, GRAM = 100, 32
-SLICE = 4 << 20
+# Bytes of text hashed at a time; each takes about 100 bytes of memory meanwhile.
+SLICE = 1 << 20
 # Most strings in a run, from one comparison to the next.
 BLOCKS = (128, 8, 1)
 # A place in a text as one number: version of the text, start, and further strings that follow.

@@ -5,10 +5,12 @@ All texts are made up for the tests.
 
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farelane.llm import (
@@ -87,6 +89,20 @@ def test_repeated_strings_equal_brute_force(documents, texts):
         assert found[i]["kept"] == np.frombuffer(data, np.uint8)[keep].tobytes(), i
 
 
+@pytest.mark.parametrize("size", [2_000, 9_000_000])
+def test_finding_repeated_strings_takes_bounded_memory(size):
+    data = np.random.default_rng(1).integers(97, 123, 9_000_000, np.uint8).tobytes()
+    texts = [data[i : i + size] for i in range(0, len(data), size)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts, "version": [1] * len(texts)})
+    tracemalloc.start()
+    for part, piece, ends, start in repeated_text._pieces([batch]):
+        *hashes, at, sample = repeated_text.sampled_strings(piece, ends)
+        repeated_text._rows(part, ends, start, *repeated_text.named_runs(*hashes, at, sample, 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+
+
 def test_near_duplicates_equal_brute_force(documents, texts):
     rows = simhash.near_duplicates(documents).collect()
     code = {i: simhash.fingerprint((t or "").encode(), 3) for i, t in enumerate(texts)}
